@@ -47,7 +47,7 @@ def paper_columns(full: bool = False) -> list:
         W["title"].alias("title"),
         abstract_text(W["abstract_inverted_index"]).alias("abstract"),
         W["publication_year"].alias("publication_year"),
-        F.try_to_date(W["publication_date"], F.lit("yyyy-MM-dd")).alias("publication_date"),
+        F.try_to_date(W["publication_date"], "yyyy-MM-dd").alias("publication_date"),
         _count_field("cited_by_count").cast("int").alias("cited_by_count"),
         _count_field("referenced_works_count").cast("int").alias("reference_count"),
         bib["volume"].alias("volume"),

@@ -30,7 +30,7 @@ def rule_names(checks: Sequence[tuple[str, Column]]) -> Column:
 
 def score_decimal(c: Column) -> Column:
     """A score as stored: decimal(10,6), rounded half up."""
-    return F.try_cast(F.round(c.cast("decimal(38,18)"), 6), "decimal(10,6)")
+    return F.round(c.cast("decimal(38,18)"), 6).try_cast("decimal(10,6)")
 
 
 def score_out_of_range(c: Column) -> Column:

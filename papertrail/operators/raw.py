@@ -118,6 +118,9 @@ def merge_raw(
         any_change = F.max(F.col("_changed").cast("int")).over(upto) > 0
         stored_open = F.coalesce(F.col("_stored_status"), F.lit("pending")) != F.lit("processed")
         s = s.withColumn("_changed", any_change | stored_open)
+    # A copy of a twice-delivered page repeats the sighting before it with the same
+    # seq and fingerprint: it never counts as a change, and is not counted at all.
+    s = s.withColumn("_copy", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False))).filter(~F.col("_copy"))
     last = F.struct("raw_data", "fingerprint", "query_keyword", "source_record_url", "landed_at")
     agg = s.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),

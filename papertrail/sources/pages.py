@@ -17,9 +17,14 @@ def seq_of(landed_at: Column, page_id: Column, position: Column) -> Column:
     return F.struct(landed_at.alias("landed_at"), page_id.alias("page_id"), position.alias("position"))
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Distinct pages with their parsed envelope, a ``readable`` flag and a ``reason``."""
-    distinct = pages.dropDuplicates(["page_id"])
+def parse_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Pages with their parsed envelope, a ``readable`` flag and a ``reason``.
+
+    A page delivered twice is an exact copy. ``dedupe`` keeps one copy (a shuffle
+    on ``page_id``); without it both copies stay, which every reduction by work ID
+    tolerates because the copies carry the same ``seq``.
+    """
+    distinct = pages.dropDuplicates(["page_id"]) if dedupe else pages
     parsed = distinct.withColumn("_page", F.from_json("body", schemas.PAGE, schemas.CORRUPT))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
@@ -36,13 +41,13 @@ def quarantined_pages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def scan_work_pages(pages: DataFrame) -> DataFrame:
+def scan_work_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per result element of every readable page.
 
     ``payload`` is the element's JSON text with its keys in their order;
     ``source_record_id`` is NULL when the element has no usable ``id``.
     """
-    parsed = parse_pages(pages).filter("readable")
+    parsed = parse_pages(pages, dedupe).filter("readable")
     exploded = parsed.select(
         "page_id",
         "scope_value",
@@ -61,9 +66,14 @@ def scan_work_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def work_sightings(pages: DataFrame, with_fingerprint: bool = True) -> DataFrame:
-    """Sightings that carry a work ID, with ``seq`` and (optionally) the change fingerprint."""
-    s = scan_work_pages(pages).filter(F.col("source_record_id").isNotNull())
+def work_sightings(pages: DataFrame, with_fingerprint: bool = True, dedupe: bool = False) -> DataFrame:
+    """Sightings that carry a work ID, with ``seq`` and (optionally) the change fingerprint.
+
+    Copies of a twice-delivered page are kept unless ``dedupe``: they share
+    ``seq``, so consumers drop a sighting whose ``seq`` equals the one before it
+    instead of shuffling every page body once more just to remove copies.
+    """
+    s = scan_work_pages(pages, dedupe).filter(F.col("source_record_id").isNotNull())
     s = s.withColumn("seq", seq_of(F.col("landed_at"), F.col("page_id"), F.col("position")))
     if with_fingerprint:
         s = s.withColumn("fingerprint", fingerprint(F.col("payload")))
@@ -72,21 +82,23 @@ def work_sightings(pages: DataFrame, with_fingerprint: bool = True) -> DataFrame
 
 def current_works(sightings: DataFrame) -> DataFrame:
     """One row per work: its last sighting by ``seq`` (the current payload), the
-    ``seq`` of its first sighting and its number of sightings.
+    ``seq`` of its first sighting and the primary topic that first sighting named.
 
-    ``max_by`` / ``min`` reduce map-side before the shuffle on the work ID, so a
-    frequently seen work costs one small row per partition.
+    ``max_by`` / ``min_by`` reduce map-side before the shuffle on the work ID, so a
+    frequently seen work costs one row per partition, and copies of a page
+    (same ``seq``) change nothing.
     """
     cur = F.struct("seq", "payload", "scope_value", "landed_at", "page_id", "position")
+    first_topic = short_id(F.get_json_object("payload", "$.primary_topic.id"))
     return sightings.groupBy("source_record_id").agg(
         F.max_by(cur, "seq").alias("cur"),
         F.min("seq").alias("first_seq"),
-        F.count(F.lit(1)).alias("sightings"),
+        F.min_by(first_topic, "seq").alias("first_primary_topic_id"),
     ).select(
         "source_record_id",
         F.col("cur.seq").alias("seq"),
         "first_seq",
-        "sightings",
+        "first_primary_topic_id",
         F.col("cur.payload").alias("payload"),
         F.col("cur.scope_value").alias("scope_value"),
         F.col("cur.landed_at").alias("landed_at"),
