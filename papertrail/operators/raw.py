@@ -10,7 +10,7 @@ counts two changes.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from papertrail.functions import fingerprint, normalized_json_text, record_url, surrogate_key
+from papertrail.functions import fingerprint, normalized_json_text, record_url, short_id, surrogate_key
 from papertrail.operators.ranking import top_ranked
 from papertrail.sources.fetches import is_good, parse_fetches
 from papertrail.sources.pages import work_sightings
@@ -19,7 +19,7 @@ from papertrail.sources.registry import parse_registry
 RAW_COLUMNS = [
     "entity", "record_id", "raw_id", "query_keyword", "source_record_url", "pipeline_run_id", "raw_data",
     "fingerprint", "fetched_at", "last_seen_at", "processed_status", "process_error",
-    "sightings", "times_changed",
+    "sightings", "times_changed", "seq", "first_seq", "first_primary_topic_id",
 ]
 
 
@@ -35,6 +35,7 @@ def work_raw_sightings(pages: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("source_record_url"),
         F.col("payload").alias("raw_data"),
         "fingerprint",
+        short_id(F.get_json_object("payload", "$.primary_topic.id")).alias("primary_topic_id"),
     )
 
 
@@ -122,11 +123,16 @@ def merge_raw(
     # seq and fingerprint: it never counts as a change, and is not counted at all.
     s = s.withColumn("_copy", F.coalesce(F.lag("seq").over(w) == F.col("seq"), F.lit(False))).filter(~F.col("_copy"))
     last = F.struct("raw_data", "fingerprint", "query_keyword", "source_record_url", "landed_at")
+    if "primary_topic_id" not in s.columns:
+        s = s.withColumn("primary_topic_id", F.lit(None).cast("string"))
     agg = s.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if("_changed").alias("_c"),
         F.min("landed_at").alias("_first"),
         F.max_by(last, "seq").alias("_last"),
+        F.max("seq").alias("_seq"),
+        F.min("seq").alias("_first_seq"),
+        F.min_by("primary_topic_id", "seq").alias("_first_topic"),
         F.first("_stored_fetched").alias("_stored_fetched"),
     )
     inc = agg.select(
@@ -141,6 +147,9 @@ def merge_raw(
         F.col("_last.landed_at").alias("last_seen_at"),
         F.col("_n").alias("sightings"),
         F.col("_c").alias("times_changed"),
+        F.col("_seq").alias("seq"),
+        F.col("_first_seq").alias("first_seq"),
+        F.col("_first_topic").alias("first_primary_topic_id"),
     )
     if current is None:
         return inc.withColumns(
@@ -158,10 +167,12 @@ def merge_raw(
             cols.append(F.when(requeued, F.lit("pending")).otherwise(F.col("c.processed_status")).alias(c))
         elif c == "process_error":
             cols.append(F.when(requeued, F.lit(None)).otherwise(F.col("c.process_error")).alias(c))
-        elif c == "fetched_at":
-            cols.append(F.coalesce(F.col("c.fetched_at"), F.col("i.fetched_at")).alias(c))
+        elif c in ("fetched_at", "first_seq", "first_primary_topic_id"):
+            cols.append(F.when(F.col("c.raw_id").isNotNull(), F.col(f"c.{c}")).otherwise(F.col(f"i.{c}")).alias(c))
         elif c in ("sightings", "times_changed"):
-            cols.append(F.when(hit, F.col(f"i.{c}")).otherwise(F.lit(0)).cast("bigint").alias(c))
+            # Counts over the life of the row: stored plus this batch.
+            total = F.coalesce(F.col(f"c.{c}"), F.lit(0)) + F.coalesce(F.col(f"i.{c}"), F.lit(0))
+            cols.append(total.cast("bigint").alias(c))
         else:
             cols.append(F.when(hit, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c))
     cols.append(

@@ -83,8 +83,14 @@ def child_rows(works: DataFrame):
     return auth, kw, tp
 
 
-def evaluate_stages(works: DataFrame, auth: DataFrame, kw: DataFrame, tp: DataFrame) -> DataFrame:
-    """Per work: ``failed_stage`` (NULL when it loads fully) and ``process_error``."""
+def evaluate_stages(
+    works: DataFrame, auth: DataFrame, kw: DataFrame, tp: DataFrame, stored_keywords: DataFrame | None = None
+) -> DataFrame:
+    """Per work: ``failed_stage`` (NULL when it loads fully) and ``process_error``.
+
+    ``stored_keywords`` (``keyword_id, normalized_name``) are names taken by
+    earlier runs; they own their names before any keyword of this batch.
+    """
     p, j = F.col("p"), F.col("j")
     base = works.select(
         "source_record_id",
@@ -140,11 +146,17 @@ def evaluate_stages(works: DataFrame, auth: DataFrame, kw: DataFrame, tp: DataFr
         .select("source_record_id")
         .distinct()
     )
-    owners = (
-        eligible.join(self_clash, "source_record_id", "left_anti")
-        .groupBy("normalized_name")
-        .agg(F.min_by("keyword_id", F.struct("first_seq", "source_record_id", "position")).alias("_owner"))
+    claims = eligible.join(self_clash, "source_record_id", "left_anti").select(
+        "normalized_name", "keyword_id", F.struct(F.lit(1).alias("batch"), "first_seq", "source_record_id", "position").alias("_rank")
     )
+    if stored_keywords is not None:
+        stored = stored_keywords.select(
+            "normalized_name", "keyword_id",
+            F.struct(F.lit(0).alias("batch"), F.lit(None).alias("first_seq"), F.lit(None).cast("string").alias("source_record_id"),
+                     F.lit(None).cast("int").alias("position")).alias("_rank"),
+        )
+        claims = claims.unionByName(stored.withColumn("_rank", F.col("_rank").cast(claims.schema["_rank"].dataType)))
+    owners = claims.groupBy("normalized_name").agg(F.min_by("keyword_id", "_rank").alias("_owner"))
     clash = (
         eligible.join(owners, "normalized_name", "left")
         .filter(F.col("_owner").isNull() | (F.col("_owner") != F.col("keyword_id")))
@@ -185,6 +197,7 @@ def process_works(
     run_ts: dt.datetime,
     state: dict | None = None,
     raw_ids: DataFrame | None = None,
+    materialize=None,
 ) -> ProcessResult:
     """Load parsed pending works into the core tables.
 
@@ -194,11 +207,14 @@ def process_works(
     """
     state = state or {}
     stamp = wall_time(run_ts)
-    works = works.persist()
+    keep = materialize or (lambda df: df)
     auth, kw, tp = child_rows(works)
-    outcomes = evaluate_stages(works, auth, kw, tp).withColumn(
+    stored_kw = state.get("keywords")
+    if stored_kw is not None:
+        stored_kw = stored_kw.select("keyword_id", "normalized_name")
+    outcomes = keep(evaluate_stages(works, auth, kw, tp, stored_kw).withColumn(
         "processed_status", F.when(F.col("failed_stage").isNull(), F.lit("processed")).otherwise(F.lit("failed"))
-    ).persist()
+    ))
 
     tables = {}
     # Stage 1: venue types and journals.
@@ -213,8 +229,10 @@ def process_works(
     # Stage 2: papers.
     at2 = works.join(loaded_at(outcomes, 2), "source_record_id")
     papers = projections.project_papers(at2, full=True).join(
-        at2.select("source_record_id", "seq", "first_seq"), "source_record_id"
+        at2.select("source_record_id", "seq", "first_seq", "first_primary_topic_id"), "source_record_id"
     ).withColumn("raw_work_id", surrogate_key("raw_work", F.col("source_record_id")))
+    # The mapping keeps the primary topic of the work's first sighting.
+    papers = papers.withColumn("primary_topic_id", F.col("first_primary_topic_id")).drop("first_primary_topic_id")
     if raw_ids is not None:
         papers = papers.drop("raw_work_id").join(raw_ids, "source_record_id", "left")
     tables["papers"], tables["paper_source_mappings"] = catalog.merge_papers(
@@ -236,7 +254,7 @@ def process_works(
     t5 = tp.join(loaded_at(outcomes, 5), "source_record_id").withColumn(
         "_order", F.struct("first_seq", "source_record_id", "position")
     )
-    resolved, nodes, maps = taxonomy.build_topic_hierarchy(t5, "_order", state.get("taxonomy_mappings"))
+    resolved, nodes, maps = taxonomy.build_topic_hierarchy(t5, "_order", state.get("taxonomy_mappings"), materialize)
     tax = taxonomy.taxonomy_tables(
         nodes, maps, stamp,
         {lvl: state.get(f"research_{lvl}s") for lvl in taxonomy.LEVELS} | {"mappings": state.get("taxonomy_mappings")},

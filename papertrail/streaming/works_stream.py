@@ -1,2 +1,102 @@
-def stream_works(spark, tables_dir):
-    raise NotImplementedError
+"""Landed result pages as a stream: each new arrival batch is merged into the
+raw works table and processed into the core tables.
+
+The file stream keeps its progress in a checkpoint, so a stopped job restarts
+with the files it has not taken yet. Batch ``n`` reads the state written by the
+last committed batch and writes its own state folder; replaying batch ``n``
+rewrites that folder from the same inputs, so a replay is harmless. Page IDs
+already taken are kept in the state, so a page delivered again is ignored.
+"""
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from papertrail.plans.scratch import run_folder
+from papertrail.plans.warehouse_jobs import State, load_works
+
+PAGE_SCHEMA = (
+    "page_id bigint, scope_type string, scope_value string, page_no int, per_page int, cursor_in string, "
+    "landed_at timestamp_ntz, http_status int, body string"
+)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def landed_stream_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The stream source of a landed table: its folder, or the single file as a glob."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    fs, p = _fs(spark, path)
+    return path if fs.exists(p) and fs.getFileStatus(p).isDirectory() else path + "*"
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """IDs of the batches whose state is completely written."""
+    fs, p = _fs(spark, f"{folder}/committed")
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName()) for st in fs.listStatus(p))
+
+
+def _mark_committed(spark: SparkSession, folder: str, batch_id: int) -> None:
+    fs, p = _fs(spark, f"{folder}/committed/{batch_id}")
+    fs.mkdirs(p)
+
+
+def process_batch(spark: SparkSession, folder: str, pages: DataFrame, batch_id: int, run_ts=None) -> None:
+    """Merge and process one arrival batch on top of the last committed state."""
+    done = [b for b in committed_batches(spark, folder) if b < batch_id]
+    prev = State(spark, f"{folder}/batches/{done[-1]}") if done else None
+    new = pages.dropDuplicates(["page_id"])
+    seen = prev.read("seen_pages") if prev is not None else None
+    if seen is not None:
+        new = new.join(seen, "page_id", "left_anti")
+    out = State(spark, f"{folder}/batches/{batch_id}")
+    load_works(spark, new, out, f"stream-{batch_id}", run_ts, prev=prev)
+    ids = new.select("page_id")
+    out.write("seen_pages", ids if seen is None else seen.unionByName(ids).distinct())
+    _mark_committed(spark, folder, batch_id)
+
+
+def run_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    folder: str,
+    max_files_per_trigger: int = 1,
+    run_ts: dt.datetime | None = None,
+) -> None:
+    """Take in every landed page file not taken yet (``availableNow``) and stop."""
+    src = (
+        spark.readStream.schema(PAGE_SCHEMA)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(landed_stream_path(spark, tables_dir, "work_pages"))
+    )
+    q = (
+        src.writeStream.foreachBatch(lambda df, bid: process_batch(spark, folder, df, bid, run_ts))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def stream_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per work of the last committed batch: its processing status and how often it was seen."""
+    done = committed_batches(spark, folder)
+    raw = State(spark, f"{folder}/batches/{done[-1]}").read("raw_work")
+    return raw.select(
+        F.col("record_id").alias("source_record_id"), "processed_status", F.col("sightings").alias("times_seen")
+    )
+
+
+def stream_works(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep the raw works table and the core tables current from the landed
+    pages as they arrive; returns each work's status and sightings."""
+    folder = folder or run_folder(spark, "stream")
+    run_stream(spark, tables_dir, folder)
+    return stream_state(spark, folder)
