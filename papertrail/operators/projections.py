@@ -25,7 +25,20 @@ from papertrail.functions import (
     type_code,
 )
 
-W = F.col("w")
+
+
+class ParsedDocument:
+    """Lazy access to fields of a parsed-document column, so that building an
+    expression needs no running session until it is used."""
+
+    def __init__(self, name: str):
+        self.name = name
+
+    def __getitem__(self, field: str):
+        return F.col(self.name)[field]
+
+
+W = ParsedDocument("w")
 
 
 def _present(key: str):

@@ -150,12 +150,13 @@ def evaluate_stages(
         "normalized_name", "keyword_id", F.struct(F.lit(1).alias("batch"), "first_seq", "source_record_id", "position").alias("_rank")
     )
     if stored_keywords is not None:
-        stored = stored_keywords.select(
-            "normalized_name", "keyword_id",
-            F.struct(F.lit(0).alias("batch"), F.lit(None).alias("first_seq"), F.lit(None).cast("string").alias("source_record_id"),
-                     F.lit(None).cast("int").alias("position")).alias("_rank"),
+        rank_type = claims.schema["_rank"].dataType
+        stored_rank = F.struct(
+            F.lit(0).alias("batch"),
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rank_type.fields if f.name != "batch"],
         )
-        claims = claims.unionByName(stored.withColumn("_rank", F.col("_rank").cast(claims.schema["_rank"].dataType)))
+        stored = stored_keywords.select("normalized_name", "keyword_id", stored_rank.alias("_rank"))
+        claims = claims.unionByName(stored)
     owners = claims.groupBy("normalized_name").agg(F.min_by("keyword_id", "_rank").alias("_owner"))
     clash = (
         eligible.join(owners, "normalized_name", "left")

@@ -139,16 +139,19 @@ def load_works(
     run_ts: dt.datetime | None = None,
     prev: State | None = None,
     only_pending: DataFrame | None = None,
+    raw_before: DataFrame | None = None,
 ) -> DataFrame:
     """Land ``pages`` into the raw works table and process every pending work
     into the core tables; write raw, core, job run and log rows to ``out``.
 
-    ``only_pending`` (record IDs) restricts processing to those pending rows.
+    ``only_pending`` (record IDs) restricts processing to those pending rows;
+    ``raw_before`` replaces the previous state's raw works table (a re-queued copy).
     Returns the outcome per processed work.
     """
     ts = run_ts or DEFAULT_RUN_TS
     stamp = wall_time(ts)
-    raw = RAW.merge_raw(raw_from_state(prev, "work"), RAW.work_raw_sightings(pages), run_id)
+    before = raw_before if raw_before is not None else raw_from_state(prev, "work")
+    raw = RAW.merge_raw(before, RAW.work_raw_sightings(pages), run_id)
     raw = materialize(raw.drop("_change"))
     pending = raw.filter(F.col("processed_status") == "pending")
     if only_pending is not None:
@@ -202,25 +205,27 @@ def process_works(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | No
 
 def reprocess_works(
     spark: SparkSession, tables_dir: str, limit: int | None = 0, record_id: str | None = None,
-    run_ts: dt.datetime | None = None,
+    run_ts: dt.datetime | None = None, prev_folder: str | None = None,
 ) -> DataFrame:
     """Re-queue stored raw works (all, the ``limit`` first fetched earliest, or one
-    ID) and rebuild their core rows from the stored payloads."""
+    ID) and rebuild their core rows from the stored payloads.
+
+    ``prev_folder`` is the state folder of an earlier load; without it the
+    landed pages are loaded first.
+    """
     pages = landed(spark, tables_dir, "work_pages")
-    first = State(spark, run_folder(spark, "process"))
-    load_works(spark, pages, first, "process-1", run_ts)
-    raw = first.read("raw_work")
-    marked = materialize(RAW.requeue_raw(raw, limit, record_id))
+    if prev_folder is None:
+        first = State(spark, run_folder(spark, "process"))
+        load_works(spark, pages, first, "process-1", run_ts)
+    else:
+        first = State(spark, prev_folder)
+    marked = materialize(RAW.requeue_raw(first.read("raw_work"), limit, record_id))
     selected = marked.filter("requeued").select("record_id")
-    second = State(spark, run_folder(spark, "reprocess"))
-    write_raw(second, "work", marked.drop("requeued"))
-    for name in CORE_STATE:
-        df = first.read(name)
-        if df is not None:
-            second.write(name, df)
-    out = State(spark, run_folder(spark, "reprocess-out"))
-    empty_pages = pages.limit(0)
-    o = load_works(spark, empty_pages, out, "reprocess-1", run_ts, prev=second, only_pending=selected)
+    out = State(spark, run_folder(spark, "reprocess"))
+    o = load_works(
+        spark, pages.limit(0), out, "reprocess-1", run_ts, prev=first, only_pending=selected,
+        raw_before=marked.drop("requeued"),
+    )
     n_in = selected.agg(F.count(F.lit(1)).cast("int").alias("records_in")).withColumns(
         {"records_out": F.col("records_in"), "records_failed": F.lit(0)}
     )

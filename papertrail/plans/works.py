@@ -35,7 +35,7 @@ from papertrail.plans.common import DEFAULT_RUN_TS, SEED_KEYWORDS, current_works
 from papertrail.sources import pages as P
 from papertrail.sources import registry as R
 
-W = F.col("w")
+W = projections.W
 
 
 def scan_work_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
