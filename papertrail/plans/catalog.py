@@ -32,13 +32,33 @@ def work_outcomes(works: DataFrame) -> tuple[DataFrame, tuple[DataFrame, DataFra
     return out, (auth, kw, tp)
 
 
+_LOADED: dict = {}
+
+
+def _landed_version(spark: SparkSession, tables_dir: str) -> tuple:
+    """Identifies one version of the landed pages: path and modification time."""
+    path = f"{tables_dir.rstrip('/')}/work_pages.parquet"
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (spark.sparkContext.applicationId, path, fs.getFileStatus(hp).getModificationTime())
+
+
 def loaded_children(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The rows each stage loads: ``journals`` (stubs, stage 1), ``papers``
     (parsed works, stage 2), ``authors`` (authorships, stage 3), ``keywords``
-    (stage 4) and ``topics`` (stage 5), plus ``works`` and ``outcomes``."""
-    works = materialize(current_works(spark, tables_dir))
-    outcomes, (auth, kw, tp) = work_outcomes(works)
-    outcomes = materialize(outcomes)
+    (stage 4) and ``topics`` (stage 5), plus ``works`` and ``outcomes``.
+
+    The parsed works and their outcomes are written once per session and
+    version of the landed pages and shared by every job that reads them.
+    """
+    key = _landed_version(spark, tables_dir)
+    if key not in _LOADED:
+        works = materialize(current_works(spark, tables_dir))
+        outcomes, _ = work_outcomes(works)
+        _LOADED[key] = (works, materialize(outcomes))
+    works, outcomes = _LOADED[key]
+    auth, kw, tp = child_rows(works)
     seqs = works.select("source_record_id", "seq", "first_seq")
     at = {n: loaded_at(outcomes, n) for n in range(1, 6)}
     stubs = projections.project_journal_stubs(works.join(at[1], "source_record_id")).join(seqs, "source_record_id")

@@ -9,6 +9,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -36,7 +37,12 @@ def materialize(df: DataFrame) -> DataFrame:
     the landed pages).
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a cached copy the checkpoint would compute the plan twice: once
+    # for the eager count and once more to write the files.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
