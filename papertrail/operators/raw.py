@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from papertrail.functions import fingerprint, normalized_json_text, record_url, short_id, surrogate_key
 from papertrail.operators.ranking import top_ranked
-from papertrail.sources.fetches import is_good, parse_fetches
+from papertrail.sources.fetches import parse_fetches
 from papertrail.sources.pages import work_sightings
 from papertrail.sources.registry import parse_registry
 

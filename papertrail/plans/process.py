@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 from papertrail.functions import (
     non_empty,
-    normalized_name,
     short_id,
     surrogate_key,
-    type_code,
     wall_time,
 )
 from papertrail.operators import catalog, projections, taxonomy

@@ -208,7 +208,7 @@ def merge_registry_mappings(spark: SparkSession, tables_dir: str, add_mapping: b
     papers = stage2_papers(spark, tables_dir)
     v = followup_verdicts(papers, responses).filter(F.col("match_status") == "matched")
     if not add_mapping:
-        v = v.limit(0)
+        v = v.filter(F.lit(False))
     v = v.join(papers.select("source_record_id", "seq"), "source_record_id")
     m = v.groupBy("lookup_doi").agg(F.max_by("source_record_id", F.struct("seq", "source_record_id")).alias("source_record_id"))
     answers = latest_answers(responses, trimmed_lower).select(
@@ -267,7 +267,3 @@ def reprocess_registry(spark: SparkSession, tables_dir: str, limit: int | None =
         "lookup_doi", "source_record_id",
         F.when(ok, status).alias("match_status"), F.when(ok, confidence).alias("confidence"),
     )
-
-
-def summaries_with_dates(responses: DataFrame) -> DataFrame:
-    return responses.select("response_id", partial_date(projections.registry_date_parts(F.col("r"))).alias("d"))

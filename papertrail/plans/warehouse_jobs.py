@@ -20,7 +20,7 @@ from papertrail.plans import crawl
 from papertrail.plans import process as PROC
 from papertrail.plans.common import DEFAULT_RUN_TS, landed
 from papertrail.plans.scratch import materialize, run_folder
-from papertrail.plans.warehouse import TABLES, Warehouse, conform
+from papertrail.plans.warehouse import TABLES, Warehouse
 from papertrail.sources import pages as P
 
 RAW_RENAMES = {"record_id": "source_record_id", "entity": "source_entity"}
@@ -294,5 +294,3 @@ def warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         out_df = out_df.unionByName(r)
     return out_df
 
-
-__all__ = ["conform"]

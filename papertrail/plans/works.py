@@ -11,16 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrail import schemas
 from papertrail.functions import (
     abstract_tokens,
     fingerprint,
-    json_text,
     lookup_doi,
     normalized_name,
     normalized_title,
     page_range,
-    short_id,
     short_id_list,
     stored_doi,
     surrogate_key,
@@ -349,11 +346,3 @@ def validate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
 def journal_stub_rows(works: DataFrame) -> DataFrame:
     return projections.project_journal_stubs(works).join(works.select("source_record_id", "seq"), "source_record_id")
 
-
-__all__ = [
-    "scan_work_pages", "quarantined_pages", "project_papers", "project_journal_stubs", "explode_authorships",
-    "explode_author_stubs", "explode_keywords", "explode_topics", "normalize_record_ids", "normalize_dois",
-    "reconstruct_abstracts", "format_page_ranges", "split_issns", "title_match_keys", "normalize_names",
-    "fingerprint_payloads", "encode_nested_columns", "assign_keys_and_stamps", "resolve_source_ids",
-    "search_works", "filter_updated_window", "validate_required", "json_text", "schemas",
-]
