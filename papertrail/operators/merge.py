@@ -52,6 +52,8 @@ def overwrite_merge(
             if c not in out.columns:
                 out = out.withColumn(c, F.lit(None))
         return out.withColumn("_change", F.lit("inserted"))
+    if "updated_at" not in current.columns:
+        current = current.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
     cur = current.alias("c")
     joined = cur.join(inc.withColumn("_hit", F.lit(True)).alias("i"), list(keys), "full_outer")
     hit = F.col("i._hit").isNotNull()

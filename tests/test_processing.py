@@ -122,3 +122,26 @@ def test_stream_restart_equals_one_batch(spark, landing, tmp_path):
     got = works_stream.stream_state(spark, folder)
     assert rows(got, "source_record_id", "processed_status") == [(w, s) for w, s, _, _ in EXPECTED]
     assert {r["times_seen"] for r in got.collect()} == {1}
+
+
+def test_refresh_jobs_write_details_topics_and_checks(spark, landing):
+    import json as _json
+
+    from papertrail.plans import refresh_jobs
+
+    lp = staged_pages(landing)
+    author = _json.dumps({"id": "https://ids.example.org/A1", "display_name": "Ann Detail", "orcid": None,
+                          "ids": {"orcid": "0000-0001"}, "summary_stats": {"h_index": 4}})
+    venue = _json.dumps({"id": "https://ids.example.org/S1", "display_name": "Journal One", "type": "Book-Series",
+                         "first_publication_year": 1990, "topics": [{"id": "T1", "display_name": "Graph theory", "count": 5}],
+                         "topic_share": [{"id": "T9", "display_name": "New", "value": 0.25}]})
+    landing.fetches("author_fetches", [(1, "A1", at(3), 200, author)])
+    landing.fetches("venue_fetches", [(1, "S1", at(3), 200, venue)])
+    first = State(spark, run_folder(spark, "t-first"))
+    load_works(spark, spark.read.parquet(f"{lp.root}/work_pages.parquet"), first, "r1")
+    rep = refresh_jobs.enrich_authors(spark, lp.root, prev_folder=first.folder)
+    assert rows(rep, "author_id", "outcome", "h_index") == [("A1", "enriched", 4)]
+    rep = refresh_jobs.enrich_venues(spark, lp.root, prev_folder=first.folder)
+    assert rows(rep, "venue_id", "outcome", "topic_rows") == [("S1", "enriched", 2)]
+    verdicts = refresh_jobs.registry_followup(spark, lp.root, prev_folder=first.folder)
+    assert verdicts.count() == 4 and {r["match_status"] for r in verdicts.collect()} == {"error"}
