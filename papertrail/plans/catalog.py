@@ -75,7 +75,7 @@ def loaded_children(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
 
 def process_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of loading every pending work: processed, or failed at a stage with a rule name."""
-    outcomes, _ = work_outcomes(current_works(spark, tables_dir))
+    outcomes = loaded_children(spark, tables_dir)["outcomes"]
     return outcomes.select("source_record_id", "processed_status", "failed_stage", "process_error")
 
 
