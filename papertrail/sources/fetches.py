@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from papertrail import schemas
 from papertrail.functions import non_empty, short_id
+from papertrail.sources.landing import spread
 
 DETAIL_SCHEMAS = {"author": schemas.AUTHOR_DETAIL, "venue": schemas.VENUE_DETAIL}
 
@@ -14,7 +15,7 @@ def parse_fetches(fetches: DataFrame, entity: str) -> DataFrame:
     (the body is a JSON object) and ``entity_id`` (short ``id`` of the body)."""
     if entity not in DETAIL_SCHEMAS:
         raise ValueError(f"unknown entity kind {entity!r}; expected one of {sorted(DETAIL_SCHEMAS)}")
-    p = fetches.withColumn("record_id", short_id(F.col("requested_id"))).withColumn(
+    p = spread(fetches).withColumn("record_id", short_id(F.col("requested_id"))).withColumn(
         "d", F.from_json("body", DETAIL_SCHEMAS[entity], schemas.CORRUPT)
     )
     ok = F.col("body").isNotNull() & F.col("d").isNotNull() & F.col("d._corrupt_record").isNull()

@@ -12,6 +12,27 @@ LANDED_TABLES = (
     "sync_requests",
 )
 
+# Bytes (as stored) per input split above which parsing is worth spreading.
+SPREAD_BYTES_PER_SPLIT = 1 << 20
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows of an input read in fewer splits than the session's parallelism,
+    spread over that many partitions so that parsing runs in parallel.
+
+    Both the split count and the size estimate come from the scan's metadata
+    (no job runs). An input already read in enough splits, or small enough that
+    one task parses it quickly, is returned as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= parallelism:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < SPREAD_BYTES_PER_SPLIT * splits:
+        return df
+    return df.repartition(parallelism)
+
 
 def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the landed table ``name`` stored as ``<tables_dir>/<name>.parquet``."""

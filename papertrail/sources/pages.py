@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from papertrail import schemas
 from papertrail.functions import fingerprint, short_id
+from papertrail.sources.landing import spread
 
 
 def seq_of(landed_at: Column, page_id: Column, position: Column) -> Column:
@@ -24,7 +25,9 @@ def parse_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     on ``page_id``); without it both copies stay, which every reduction by work ID
     tolerates because the copies carry the same ``seq``.
     """
-    distinct = pages.dropDuplicates(["page_id"]) if dedupe else pages
+    # Removing copies shuffles on page_id, which also spreads the parsing; without
+    # it an input read in few splits is spread before the documents are parsed.
+    distinct = pages.dropDuplicates(["page_id"]) if dedupe else spread(pages)
     parsed = distinct.withColumn("_page", F.from_json("body", schemas.PAGE, schemas.CORRUPT))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from papertrail import schemas
 from papertrail.functions import lookup_doi, py_strip
+from papertrail.sources.landing import spread
 
 
 def parse_registry(responses: DataFrame) -> DataFrame:
     """Add ``lookup_doi``, ``r`` (the parsed body) and ``parse_ok``."""
-    parsed = responses.withColumn("lookup_doi", lookup_doi(F.col("requested_doi"))).withColumn(
+    parsed = spread(responses).withColumn("lookup_doi", lookup_doi(F.col("requested_doi"))).withColumn(
         "r", F.from_json("body", schemas.REGISTRY, schemas.CORRUPT)
     )
     ok = F.col("body").isNotNull() & F.col("r").isNotNull() & F.col("r._corrupt_record").isNull()
