@@ -104,6 +104,47 @@ WHERE nullif(regexp_extract(rtrim(json_extract_string(doc, '$.primary_location.s
       IS NOT NULL
 """
 
+NORMALIZE_DOIS = f"""
+WITH cur AS ({CURRENT_WORKS}), d AS (SELECT source_record_id, json_extract_string(doc, '$.doi') AS raw_doi FROM cur)
+SELECT source_record_id, raw_doi,
+       trim(lower(replace(raw_doi, 'https://doi.org/', ''))) AS stored_doi,
+       nullif(rtrim(trim(regexp_replace(lower(trim(raw_doi)), '^(https://doi\\.org/)?(http://doi\\.org/)?(doi:)?', '')), '/'), '')
+           AS lookup_doi
+FROM d
+"""
+
+EXPLODE_KEYWORDS = f"""
+WITH cur AS ({CURRENT_WORKS}), l AS (
+    SELECT source_record_id, json_extract(doc, '$.keywords[*]') AS ks FROM cur
+), k AS (
+    SELECT source_record_id, unnest(ks) AS kw, generate_subscripts(ks, 1) - 1 AS position FROM l
+), ided AS (
+    SELECT *, nullif(regexp_extract(rtrim(json_extract_string(kw, '$.id'), '/'), '[^/]*$'), '') AS keyword_id FROM k
+)
+SELECT source_record_id, CAST(position AS INTEGER) AS position, keyword_id,
+       json_extract_string(kw, '$.display_name') AS keyword_name,
+       lower(trim(json_extract_string(kw, '$.display_name'))) AS normalized_name,
+       CAST(json_extract(kw, '$.score') AS DOUBLE) AS score
+FROM ided WHERE keyword_id IS NOT NULL
+"""
+
+EXPLODE_AUTHORSHIPS = f"""
+WITH cur AS ({CURRENT_WORKS}), l AS (
+    SELECT source_record_id, json_extract(doc, '$.authorships[*]') AS xs FROM cur
+), a AS (
+    SELECT source_record_id, unnest(xs) AS x, generate_subscripts(xs, 1) AS author_order FROM l
+), ided AS (
+    SELECT *, nullif(regexp_extract(rtrim(json_extract_string(x, '$.author.id'), '/'), '[^/]*$'), '') AS author_id FROM a
+)
+SELECT source_record_id, CAST(author_order AS INTEGER) AS author_order, author_id,
+       json_extract_string(x, '$.author_position') AS author_position,
+       json_extract_string(x, '$.raw_author_name') AS raw_author_name,
+       CAST(json_extract(x, '$.is_corresponding') AS BOOLEAN) AS is_corresponding,
+       json_extract_string(x, '$.author.display_name') AS display_name,
+       json_extract_string(x, '$.author.orcid') AS orcid
+FROM ided WHERE author_id IS NOT NULL
+"""
+
 ORACLE_SQL = {
     "recent_job_runs": RECENT_JOB_RUNS,
     "watermark_report": WATERMARK_REPORT,
@@ -113,4 +154,7 @@ ORACLE_SQL = {
     "scan_registry_responses": SCAN_REGISTRY_RESPONSES,
     "format_page_ranges": FORMAT_PAGE_RANGES,
     "split_issns": SPLIT_ISSNS,
+    "normalize_dois": NORMALIZE_DOIS,
+    "explode_keywords": EXPLODE_KEYWORDS,
+    "explode_authorships": EXPLODE_AUTHORSHIPS,
 }
