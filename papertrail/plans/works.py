@@ -126,7 +126,7 @@ def reconstruct_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return works.select(
         "source_record_id",
         F.when(F.size(tokens) > 0, F.array_join(tokens, " ")).alias("abstract"),
-        F.size(tokens).cast("int").alias("n_words"),
+        F.coalesce(F.size(tokens), F.lit(0)).cast("int").alias("n_words"),
     )
 
 

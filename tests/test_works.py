@@ -16,8 +16,7 @@ def landed_pages(landing):
         {"author": {"id": None}, "author_position": "first"},
         {"author": {"id": "https://ids.example.org/A2"}, "author_position": "last", "raw_author_name": "Bo"},
     ]
-    nulls = work("W3", referenced_works=None, authorships=None, keywords=None, topics=None)
-    nulls.pop("abstract_inverted_index")
+    nulls = work("W3", referenced_works=None, authorships=None, keywords=None, topics=None, abstract_inverted_index=None)
     no_id = work("W4")
     no_id["id"] = None
     return landing.pages(
@@ -60,10 +59,10 @@ def test_authorships_keep_gaps_in_order(spark, landing):
     assert rows(a, "source_record_id", "author_order", "author_id") == [("W1", 1, "A1"), ("W2", 2, "A2")]
 
 
-def test_abstract_rows_only_for_documents_with_an_index(spark, landing):
+def test_abstract_rows_for_documents_with_an_index_key(spark, landing):
     lp = landed_pages(landing)
     ab = WK.reconstruct_abstracts(spark, lp.root)
-    assert rows(ab, "source_record_id", "n_words") == [("W1", 2), ("W2", 2)]
+    assert rows(ab, "source_record_id", "abstract", "n_words") == [("W1", "study graphs", 2), ("W2", "study graphs", 2), ("W3", None, 0)]
 
 
 def test_search_tags_title_and_abstract_ignoring_case(spark, landing):
