@@ -26,7 +26,7 @@ def work_outcomes(works: DataFrame) -> tuple[DataFrame, tuple[DataFrame, DataFra
     """Outcome per work (``failed_stage``, ``process_error``, ``processed_status``)
     and the child rows (authorships, keywords, topics) it was computed from."""
     auth, kw, tp = child_rows(works)
-    out = evaluate_stages(works, auth, kw, tp).withColumn(
+    out = evaluate_stages(works, auth, kw, tp, materialize=materialize).withColumn(
         "processed_status", F.when(F.col("failed_stage").isNull(), F.lit("processed")).otherwise(F.lit("failed"))
     )
     return out, (auth, kw, tp)

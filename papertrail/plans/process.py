@@ -81,8 +81,42 @@ def child_rows(works: DataFrame):
     return auth, kw, tp
 
 
+def name_clashes(claims: DataFrame, materialize=None) -> DataFrame:
+    """Works whose keyword names are taken by another ID: the works that fail.
+
+    ``claims`` has ``source_record_id`` (NULL for names stored by earlier runs),
+    ``normalized_name``, ``keyword_id`` and ``_rank`` (batch order). A name
+    belongs to the ID of its earliest claim by a work that does not fail, and a
+    work fails when one of its names belongs to another ID. A failing work
+    takes no name, so the owners are computed again without the works found
+    failing, until the failing set no longer changes (two rounds on typical
+    landings). Each round is one aggregation and one join.
+    """
+    keep = materialize or (lambda df: df)
+    claims = keep(claims)
+    batch = claims.filter(F.col("source_record_id").isNotNull())
+    failing, seen = None, []
+    while True:
+        live = claims if failing is None else claims.join(failing, "source_record_id", "left_anti")
+        owners = live.groupBy("normalized_name").agg(F.min_by("keyword_id", "_rank").alias("_owner"))
+        nxt = keep(
+            batch.join(owners, "normalized_name").filter(F.col("_owner") != F.col("keyword_id"))
+            .select("source_record_id").distinct()
+        )
+        state = nxt.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("source_record_id")).alias("h")).first()
+        key = (state["n"], state["h"])
+        if failing is not None and key == seen[-1]:
+            return nxt
+        if key in seen:
+            # The rounds cycle without a stable set; the last set is kept.
+            return nxt
+        seen.append(key)
+        failing = nxt
+
+
 def evaluate_stages(
-    works: DataFrame, auth: DataFrame, kw: DataFrame, tp: DataFrame, stored_keywords: DataFrame | None = None
+    works: DataFrame, auth: DataFrame, kw: DataFrame, tp: DataFrame, stored_keywords: DataFrame | None = None,
+    materialize=None,
 ) -> DataFrame:
     """Per work: ``failed_stage`` (NULL when it loads fully) and ``process_error``.
 
@@ -145,7 +179,8 @@ def evaluate_stages(
         .distinct()
     )
     claims = eligible.join(self_clash, "source_record_id", "left_anti").select(
-        "normalized_name", "keyword_id", F.struct(F.lit(1).alias("batch"), "first_seq", "source_record_id", "position").alias("_rank")
+        "source_record_id", "normalized_name", "keyword_id",
+        F.struct(F.lit(1).alias("batch"), "first_seq", "source_record_id", "position").alias("_rank")
     )
     if stored_keywords is not None:
         rank_type = claims.schema["_rank"].dataType
@@ -153,9 +188,14 @@ def evaluate_stages(
             F.lit(0).alias("batch"),
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in rank_type.fields if f.name != "batch"],
         )
-        stored = stored_keywords.select("normalized_name", "keyword_id", stored_rank.alias("_rank"))
+        stored = stored_keywords.select(
+            F.lit(None).cast("string").alias("source_record_id"), "normalized_name", "keyword_id", stored_rank.alias("_rank")
+        )
         claims = claims.unionByName(stored)
-    owners = claims.groupBy("normalized_name").agg(F.min_by("keyword_id", "_rank").alias("_owner"))
+    failing = name_clashes(claims, materialize)
+    owners = claims.join(failing, "source_record_id", "left_anti").groupBy("normalized_name").agg(
+        F.min_by("keyword_id", "_rank").alias("_owner")
+    )
     clash = (
         eligible.join(owners, "normalized_name", "left")
         .filter(F.col("_owner").isNull() | (F.col("_owner") != F.col("keyword_id")))
@@ -211,7 +251,7 @@ def process_works(
     stored_kw = state.get("keywords")
     if stored_kw is not None:
         stored_kw = stored_kw.select("keyword_id", "normalized_name")
-    outcomes = keep(evaluate_stages(works, auth, kw, tp, stored_kw).withColumn(
+    outcomes = keep(evaluate_stages(works, auth, kw, tp, stored_kw, materialize).withColumn(
         "processed_status", F.when(F.col("failed_stage").isNull(), F.lit("processed")).otherwise(F.lit("failed"))
     ))
 

@@ -145,3 +145,22 @@ def test_refresh_jobs_write_details_topics_and_checks(spark, landing):
     assert rows(rep, "venue_id", "outcome", "topic_rows") == [("S1", "enriched", 2)]
     verdicts = refresh_jobs.registry_followup(spark, lp.root, prev_folder=first.folder)
     assert verdicts.count() == 4 and {r["match_status"] for r in verdicts.collect()} == {"error"}
+
+
+def test_a_failing_work_takes_no_keyword_names(spark, landing):
+    def kw(kid, name):
+        return {"id": f"https://ids.example.org/keywords/{kid}", "display_name": name, "score": 0.5}
+
+    w0, w1, w2 = work("W0"), work("W1"), work("W2")
+    w0["keywords"] = [kw("k0", "trees")]
+    w1["keywords"] = [kw("k1", "Trees"), kw("k5", "graphs")]  # k1 clashes with k0, so W1 fails
+    w2["keywords"] = [kw("k6", "graphs ")]  # free again: W1 never took "graphs"
+    lp = landing.pages(
+        [(1, "x", at(0), 200, page_body([w0])), (2, "x", at(1), 200, page_body([w1])), (3, "x", at(2), 200, page_body([w2]))]
+    ).empty_rest()
+    got = catalog.process_works(spark, lp.root)
+    assert rows(got, "source_record_id", "failed_stage", "process_error") == [
+        ("W0", None, None), ("W1", 4, "keyword_name_taken"), ("W2", None, None)
+    ]
+    kws = rows(catalog.merge_keywords(spark, lp.root), "keyword_id", "normalized_name")
+    assert kws == [("k0", "trees"), ("k6", "graphs")]
