@@ -99,9 +99,11 @@ def name_clashes(claims: DataFrame, materialize=None) -> DataFrame:
     while True:
         live = claims if failing is None else claims.join(failing, "source_record_id", "left_anti")
         owners = live.groupBy("normalized_name").agg(F.min_by("keyword_id", "_rank").alias("_owner"))
-        nxt = keep(
+        # One small set of work IDs per round: cached, not written, while the
+        # claims it is computed from are read from their written copy.
+        nxt = (
             batch.join(owners, "normalized_name").filter(F.col("_owner") != F.col("keyword_id"))
-            .select("source_record_id").distinct()
+            .select("source_record_id").distinct().persist()
         )
         state = nxt.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("source_record_id")).alias("h")).first()
         key = (state["n"], state["h"])
