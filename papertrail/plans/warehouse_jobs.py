@@ -166,7 +166,7 @@ def load_works(
     state = prev.tables(CORE_STATE) if prev is not None else {}
     raw_ids = pending.select(F.col("record_id").alias("source_record_id"), F.col("raw_id").alias("raw_work_id"))
     result = PROC.process_works(works, run_id, ts, state, raw_ids=raw_ids, materialize=materialize)
-    outcomes = materialize(result.outcomes)
+    outcomes = result.outcomes  # already read from its written copy
     raw_next = RAW.apply_process_outcomes(
         raw, outcomes.select(F.lit("work").alias("entity"), F.col("source_record_id").alias("record_id"), "processed_status", "process_error")
     )
