@@ -1,7 +1,7 @@
 """Exact Jaccard similarity join of texts in the metric space of their shingle sets.
 
-Jaccard distance is a metric, so distances to a pivot bound the distance between
-two texts: the join never compares what these bounds keep apart.
+Texts are joined in regions around pivots, and texts at a region's boundary are
+copied to all regions that a similar text may lie in.
 
 * Texts with equal sets form one class; classes, not texts, are joined.
 * Regions: all shingles have one fixed order, the common ones last. Two sets that
@@ -9,10 +9,12 @@ two texts: the join never compares what these bounds keep apart.
   shingles of each in that order. Each such shingle is a region, and a class is
   copied to all regions that its boundary reaches. Most regions hold one class
   and end here.
-* In every region all classes are compared with one pivot. Those close to it are
-  linked; a region that lies in one component is done.
-* What remains is joined within its regions, between different components, and
-  only where sizes and distances to the pivot allow a link.
+* In every region classes are compared with one pivot, the one with the fewest
+  shingles of its own. Those close to it are linked; a region that lies in one
+  component is done.
+* What remains is joined within its regions, between different components.
+* A shingle's place in a set bounds the distance to any set that it is the first
+  shared one with. Both joins compare only what this bound leaves possible.
 
 Every comparison counts shared shingles exactly. The result holds the components,
 so that a group of many copies is linked through few of its pairs.
@@ -109,7 +111,7 @@ def _shared(pairs: DataFrame, kinds: DataFrame, texts: DataFrame, width: int) ->
 
     asked = pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct().join(kinds, "kind").select("kind", "doc_id")
     own = texts.join(asked, "doc_id").select("kind", "text").mapInArrow(run, "kind bigint, own array<bigint>")
-    own = written(own.dropDuplicates(["kind"]), "shingle-sets")
+    own = written(own, "shingle-sets")
     left = own.select(F.col("kind").alias("a"), F.col("own").alias("own_a"))
     right = own.select(F.col("kind").alias("b"), F.col("own").alias("own_b"))
     both = F.size(F.array_intersect("own_a", "own_b")).cast("bigint")
@@ -118,9 +120,14 @@ def _shared(pairs: DataFrame, kinds: DataFrame, texts: DataFrame, width: int) ->
     )
 
 
-def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be ``percent`` per cent alike."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _may_link(x: Column, y: Column, percent: int) -> Column:
+    """Whether two members of the first region that they share can be ``percent`` per cent alike.
+
+    They have no shingle before it in common, so at most what follows it. In a later
+    region that they share, the test may fail, but not in the first.
+    """
+    most = F.least(x["n"] - x["place"], y["n"] - y["place"])
+    return most * (100 + percent) >= (x["n"] + y["n"]) * percent
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -138,35 +145,31 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     rows = written(_boundaries(texts, percent, width), "boundaries")
     kinds = rows.filter("kind is not null").groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
 
-    reach = rows.select(F.explode("regions").alias("region"), "kind", "n")
-    shared = reach.groupBy("region").agg(F.min("kind").alias("pivot"), F.max("kind").alias("other"))
-    shared = shared.filter("pivot < other").drop("other")
-    members = written(reach.join(shared, "region").distinct(), "regions")
-    sizes = members.filter("kind = pivot").select("pivot", F.col("n").alias("pivot_n")).distinct()
-    stars = (
-        members.filter("kind <> pivot").select("pivot", "kind", "n").distinct().join(sizes, "pivot")
-        .filter(_sizes_allow(F.col("n"), F.col("pivot_n"), percent)).select(F.col("pivot").alias("a"), F.col("kind").alias("b"))
+    reach = rows.select(F.posexplode("regions").alias("place", "region"), "kind", "n")
+    shared = reach.groupBy("region").agg(
+        F.min(F.struct("place", "kind", "n")).alias("pivot"), F.min("kind").alias("lo"), F.max("kind").alias("hi")
     )
+    members = written(reach.join(shared.filter("lo < hi").select("region", "pivot"), "region").distinct(), "regions")
+    pivot, member = F.col("pivot"), F.struct("place", "kind", "n")
+    stars = members.filter((F.col("kind") != pivot["kind"]) & _may_link(pivot, member, percent))
+    stars = stars.select(F.least("kind", pivot["kind"]).alias("a"), F.greatest("kind", pivot["kind"]).alias("b")).distinct()
     measured = written(_shared(written(stars, "pivot-pairs"), kinds, texts, width), "pivot-distances")
     linked = F.col("shared") * 100 >= F.col("either") * percent
     links = measured.filter(linked).select("a", "b")
     parts = connected_components(links)
 
-    placed = members.join(parts.withColumnRenamed("node", "kind"), "kind", "left").withColumn(
-        "component", F.coalesce("component", "kind")
+    placed = members.join(parts.withColumnRenamed("node", "kind"), "kind", "left").select(
+        "region", "kind", "place", "n", F.coalesce("component", "kind").alias("component")
     )
     split = placed.groupBy("region").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
-    distance = measured.select(F.col("a").alias("pivot"), F.col("b").alias("kind"), (1 - F.col("shared") / F.col("either")).alias("far"))
-    open_ = written(
-        placed.join(split.select("region"), "region").join(distance, ["pivot", "kind"], "left")
-        .select("region", "kind", "n", "component", F.when(F.col("kind") == F.col("pivot"), 0.0).otherwise(F.col("far")).alias("far")),
-        "open-regions",
-    )
-    x, y = open_.alias("x"), open_.alias("y")
-    window = F.coalesce(F.abs(F.col("x.far") - F.col("y.far")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+    left = written(placed.join(split.select("region"), "region"), "open-regions")
+    x, y = F.struct("x.place", "x.kind", "x.n"), F.struct("y.place", "y.kind", "y.n")
     rest = (
-        x.join(y, (F.col("x.region") == F.col("y.region")) & (F.col("x.kind") < F.col("y.kind"))
-               & (F.col("x.component") != F.col("y.component")) & _sizes_allow(F.col("x.n"), F.col("y.n"), percent) & window)
+        left.alias("x").join(
+            left.alias("y"),
+            (F.col("x.region") == F.col("y.region")) & (F.col("x.kind") < F.col("y.kind"))
+            & (F.col("x.component") != F.col("y.component")) & _may_link(x, y, percent),
+        )
         .select(F.col("x.kind").alias("a"), F.col("y.kind").alias("b")).distinct()
         .join(measured.select("a", "b"), ["a", "b"], "left_anti")
     )
