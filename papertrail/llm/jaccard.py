@@ -24,12 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.llm import words as W
 from papertrail.llm.components import connected_components
-from papertrail.llm.storage import written
+from papertrail.llm.storage import small, written
 
 COMMON_SHARE = 1000
 _LOCAL = 4
@@ -40,6 +40,11 @@ def _sets(column: pa.Array, width: int) -> list[np.ndarray]:
     return [W.distinct(runs[a:b]) for a, b in zip(before[:-1], before[1:], strict=True)]
 
 
+def _kind(own: np.ndarray) -> int | None:
+    """A number for the class of texts with this set."""
+    return int(W.mix(own + np.uint64(len(own))).sum(dtype=np.uint64).view(np.int64)) if len(own) else None
+
+
 def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """Sorted shingles that about one in ``COMMON_SHARE`` texts or more have.
 
@@ -64,23 +69,27 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _boundaries(texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """Per text: its class, its number of shingles, and the regions that its class reaches."""
+    """Per text: its class, its number of shingles, and the regions that its class reaches.
+
+    Within a task only the first text of a class names the regions.
+    """
     sent = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = sent.value
+        common, seen = sent.value, {None}
         for batch in batches:
             for piece in W.pieces(batch):
                 kinds, sizes, regions = [], [], []
                 for own in _sets(piece["text"], width):
                     n = len(own)
-                    reach = n - -(-n * percent // 100) + 1 if n else 0
+                    kinds.append(_kind(own))
+                    reach = 0 if kinds[-1] in seen else n - -(-n * percent // 100) + 1
+                    seen.add(kinds[-1])
                     if len(common) and n:
                         last = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
                         regions.append(np.concatenate((own[~last][:reach], own[last]))[:reach].view(np.int64))
                     else:
                         regions.append(own[:reach].view(np.int64))
-                    kinds.append(int(W.mix(own + np.uint64(n)).sum(dtype=np.uint64).view(np.int64)) if n else None)
                     sizes.append(n)
                 ends = np.concatenate(([0], np.cumsum([len(r) for r in regions])))
                 yield pa.RecordBatch.from_arrays(
@@ -97,27 +106,36 @@ def _boundaries(texts: DataFrame, percent: int, width: int) -> DataFrame:
 
 
 def _shared(pairs: DataFrame, kinds: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the exact distance of their sets."""
+    """``pairs`` (``a``, ``b``) with the number of shingles that both or either of their sets have.
+
+    The texts of all partners of ``a`` meet in groups of a few hundred, each led by
+    ``a`` itself, and pass by one after another.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lead, head = None, np.zeros(0, np.uint64)
         for batch in batches:
             for piece in W.pieces(batch):
-                own = _sets(piece["text"], width)
-                ends = np.concatenate(([0], np.cumsum([len(s) for s in own])))
-                values = np.concatenate([*own, np.zeros(0, np.uint64)]).view(np.int64)
+                out = []
+                for group, kind, own in zip(piece["a"].to_pylist(), piece["kind"].to_pylist(), _sets(piece["text"], width), strict=True):
+                    if _kind(own) != kind:  # another text under the same ID
+                        continue
+                    if kind == group:
+                        lead, head = kind, own
+                    elif lead == group:
+                        both = int((head[np.minimum(np.searchsorted(head, own), len(head) - 1)] == own).sum())
+                        out.append((group, kind, both, len(head) + len(own) - both))
                 yield pa.RecordBatch.from_arrays(
-                    [piece["kind"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))], names=["kind", "own"]
+                    [pa.array([r[i] for r in out], pa.int64()) for i in range(4)], names=["a", "b", "shared", "either"]
                 )
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct().join(kinds, "kind").select("kind", "doc_id")
-    own = texts.join(asked, "doc_id").select("kind", "text").mapInArrow(run, "kind bigint, own array<bigint>")
-    own = written(own, "shingle-sets")
-    left = own.select(F.col("kind").alias("a"), F.col("own").alias("own_a"))
-    right = own.select(F.col("kind").alias("b"), F.col("own").alias("own_b"))
-    both = F.size(F.array_intersect("own_a", "own_b")).cast("bigint")
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", both.alias("shared"), (F.size("own_a") + F.size("own_b") - both).alias("either")
-    )
+    slots = pairs.groupBy("a").agg(F.ceil(F.count("*") / 256).cast("int").alias("slots"))
+    followers = pairs.join(slots, "a").select("a", F.col("b").alias("kind"), F.pmod(F.hash("b"), "slots").alias("slot"))
+    leaders = slots.select("a", F.col("a").alias("kind"), F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
+    asked = written(followers.unionByName(leaders).join(kinds, "kind"), "asked-texts")
+    met = texts.join(small(asked), "doc_id").select("a", "slot", "kind", "text")
+    met = met.repartition("a", "slot").sortWithinPartitions("a", "slot", F.col("kind") != F.col("a"))
+    return met.select("a", "kind", "text").mapInArrow(run, "a bigint, b bigint, shared bigint, either bigint")
 
 
 def _may_link(x: Column, y: Column, percent: int) -> Column:
@@ -146,10 +164,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     kinds = rows.filter("kind is not null").groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
 
     reach = rows.select(F.posexplode("regions").alias("place", "region"), "kind", "n")
-    shared = reach.groupBy("region").agg(
-        F.min(F.struct("place", "kind", "n")).alias("pivot"), F.min("kind").alias("lo"), F.max("kind").alias("hi")
-    )
-    members = written(reach.join(shared.filter("lo < hi").select("region", "pivot"), "region").distinct(), "regions")
+    region = Window.partitionBy("region")
+    shared = reach.withColumns({
+        "pivot": F.min(F.struct("place", "kind", "n")).over(region), "lo": F.min("kind").over(region), "hi": F.max("kind").over(region)
+    })
+    members = written(shared.filter("lo < hi").drop("lo", "hi").distinct(), "regions")
     pivot, member = F.col("pivot"), F.struct("place", "kind", "n")
     stars = members.filter((F.col("kind") != pivot["kind"]) & _may_link(pivot, member, percent))
     stars = stars.select(F.least("kind", pivot["kind"]).alias("a"), F.greatest("kind", pivot["kind"]).alias("b")).distinct()

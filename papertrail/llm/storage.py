@@ -7,6 +7,7 @@ the loss of an executor, and a plan that uses it twice computes it once.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from papertrail.plans.scratch import checkpoint_root
 
@@ -16,6 +17,14 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, marked for a broadcast join if it is counted to have at most ``rows`` rows.
+
+    Meant for narrow tables. A larger one is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new path and read back."""
     path = new_path(df.sparkSession, name)
