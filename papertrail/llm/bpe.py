@@ -33,6 +33,11 @@ _BLANKS = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u
 _WHITE = regex.compile(f"[{_BLANKS}]+")
 
 
+def split_words(texts: list[str]) -> list[list[str]]:
+    """Each text's runs between white space, which no token spans."""
+    return [[w for w in _WHITE.split(t) if w] if any(c in t for c in _KEPT) else t.split() for t in texts]
+
+
 def byte_alphabet() -> dict[int, str]:
     """The printable character that stands for each byte in a vocabulary file."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -222,10 +227,7 @@ class Transducer:
 
     def encode(self, texts: list[str]) -> list[str]:
         """For each text its decimal token IDs with a blank between them."""
-        split = [
-            _WHITE.split(t.strip(_BLANKS)) if any(c in t for c in _KEPT) else t.split()
-            for t in texts
-        ]
+        split = split_words(texts)
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         self._learn(list(set().union(*split).difference(self.known)))

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrail.llm import bpe, contamination, jaccard, language_id, personal_data
+from papertrail.llm import bpe, contamination, jaccard, language_id, personal_data, token_files
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +68,9 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.transcode(documents(spark, tables_dir), word_tokenizer()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def write_and_read_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place, length and checksum in the token files written from all documents."""
+    path = token_files.write_documents(documents(spark, tables_dir), word_tokenizer())
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
