@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrail.llm import bpe, contamination, jaccard, language_id, personal_data, token_files
+from papertrail.llm import bpe, contamination, jaccard, language_id, page_text, personal_data, quality_rules, repeats, token_files
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +74,25 @@ def write_and_read_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place, length and checksum in the token files written from all documents."""
     path = token_files.write_documents(documents(spark, tables_dir), word_tokenizer())
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps without the passages that an earlier document has."""
+    return repeats.remove_repeats(documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def rate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document, whether it fails the fixed limits, and whether it is kept."""
+    found = quality_rules.judge(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    failed = (F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)
+    return found.select(
+        "doc_id", *quality_rules.COUNTS[:5], failed.alias("base_failed"), (~failed & F.col("rule").isNull()).alias("kept"), "rule"
+    )
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
