@@ -148,6 +148,23 @@ def _may_link(x: Column, y: Column, percent: int) -> Column:
     return most * (100 + percent) >= (x["n"] + y["n"]) * percent
 
 
+def _possible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose boundaries have enough in common.
+
+    What two sets share lies in both boundaries or behind one of them.
+    """
+    pairs = written(pairs, "region-pairs")
+    asked = written(pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct(), "region-kinds")
+    own = rows.filter(F.size("regions") > 0).select("kind", "n", "regions").join(small(asked), "kind").dropDuplicates(["kind"])
+    own = written(own, "region-boundaries")
+    x = own.select(F.col("kind").alias("a"), F.struct("n", "regions").alias("x"))
+    y = own.select(F.col("kind").alias("b"), F.struct("n", "regions").alias("y"))
+    behind = F.greatest(F.col("x.n") - F.size("x.regions"), F.col("y.n") - F.size("y.regions"))
+    most = F.size(F.array_intersect("x.regions", "y.regions")) + behind
+    near = most * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
+    return x.join(small(pairs), "a").join(y, "b").filter(near).select("a", "b")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Groups of texts that links of ``percent`` per cent Jaccard similarity or more connect.
 
@@ -192,7 +209,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
         .select(F.col("x.kind").alias("a"), F.col("y.kind").alias("b")).distinct()
         .join(measured.select("a", "b"), ["a", "b"], "left_anti")
     )
-    more = _shared(written(rest, "region-pairs"), kinds, texts, width).filter(linked).select("a", "b")
+    more = _shared(written(_possible(rest, rows, percent), "possible-pairs"), kinds, texts, width).filter(linked).select("a", "b")
     parts = connected_components(links.unionByName(more)).withColumnRenamed("node", "kind")
     names = kinds.join(parts, "kind", "left").withColumn("component", F.coalesce("component", "kind"))
     smallest = names.groupBy("component").agg(F.min("doc_id").alias("component_id"))

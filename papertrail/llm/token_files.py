@@ -89,11 +89,21 @@ def decode(n: int, streams: int, state: np.ndarray, words: np.ndarray, table: Fr
     return out.reshape(-1)[: n - step * streams]
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """A word as the tokenizer sees it, without a last full stop or comma, which is a token of its own after a letter."""
+    if word[-1] in ".," and word[-2:-1].isalpha():
+        stem, mark = word[:-1], word[-1]
+    else:
+        stem, mark = word, ""
+    return (stem.lower() if max(stem) < "\u0130" else stem), mark
+
+
 def tokenized(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """``doc_id`` and ``ids``: every whole text's token IDs and ``end``, as little-endian unsigned 16-bit integers.
 
     Encodes with the tokenizers library, each distinct word of a task once. The
-    tokenizer must drop white space, and have fewer than 65,536 IDs.
+    tokenizer must lower-case, drop white space, split letters from punctuation, and
+    have fewer than 65,536 IDs.
     """
     documents.sparkSession.sparkContext.addFile(tokenizer)
     name = tokenizer.rsplit("/", 1)[-1]
@@ -104,6 +114,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
         library = Tokenizer.from_file(SparkFiles.get(name))
         library.no_truncation()
         library.no_padding()
+        marks = {m: np.array(library.encode(m, add_special_tokens=False).ids, np.uint16).tobytes() for m in ("", ".", ",")}
         known: dict[str, bytes] = {}
         last = np.uint16(end).tobytes()
         for batch in batches:
@@ -111,10 +122,12 @@ def tokenized(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
                 split = split_words([t or "" for t in piece["text"].to_pylist()])
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                new = list(set().union(*split).difference(known))
-                for at in range(0, len(new), 4096):
-                    found = library.encode_batch_fast(new[at : at + 4096], add_special_tokens=False)
-                    known.update((w, np.array(e.ids, np.uint16).tobytes()) for w, e in zip(new[at:], found, strict=False))
+                new = {w: _stem(w) for w in set().union(*split).difference(known)}
+                stems = list({s for s, _ in new.values()}.difference(known))
+                for at in range(0, len(stems), 4096):
+                    found = library.encode_batch_fast(stems[at : at + 4096], add_special_tokens=False)
+                    known.update((w, np.array(e.ids, np.uint16).tobytes()) for w, e in zip(stems[at:], found, strict=False))
+                known.update((w, known[s] + marks[m]) for w, (s, m) in new.items())
                 ids = [b"".join(map(known.__getitem__, words)) + last for words in split]
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
