@@ -29,3 +29,14 @@ def normalized_json_text(c: Column) -> Column:
     double value. NULL when the text is not JSON."""
     wrapped = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")
     return F.get(wrapped, 0)
+
+
+def is_json_object(body: Column, parsed: Column) -> Column:
+    """Whether ``body`` is a JSON object, given what ``from_json`` made of it.
+
+    A field of another type than expected reads as NULL and marks the record as
+    corrupt; only then is the text parsed again, without types.
+    """
+    typed = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    plain = F.when(typed, F.lit(True)).otherwise(F.from_json(body, "map<string,string>").isNotNull())
+    return F.coalesce(body.rlike(r"^\s*\{") & plain, F.lit(False))

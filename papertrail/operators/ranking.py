@@ -13,11 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papertrail.plans.scratch import materialize
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """All rows with a dense 1-based position in ``order`` (which must be unique)."""
     parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    # Written once: a second range shuffle would sample other boundaries, and the
+    # offsets would not fit the numbered rows.
+    ranged = materialize(df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()))
     within = Window.partitionBy("_pid").orderBy(*order)
     numbered = ranged.withColumn("_rn", F.row_number().over(within))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

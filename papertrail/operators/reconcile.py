@@ -51,10 +51,11 @@ def compare(p_doi: Column, p_title: Column, p_year: Column, r_doi: Column, r_tit
     return issues, confidence, status
 
 
-def classify(agency: Column, work: Column, skip_agency_check: bool = False) -> Column:
+def classify(agency: Column, work: Column, skip_agency_check: bool = False, readable: bool = False) -> Column:
     """Follow-up outcome from the latest agency and work answers (structs with
     ``http_status``, ``parse_ok`` and ``agency``; NULL when absent):
-    ``not_crossref``, ``not_found``, ``error`` or ``fetched``."""
+    ``not_crossref``, ``not_found``, ``error`` or ``fetched``. With ``readable``, a
+    work answer whose body can't be read is an ``error``."""
     a_status, w_status = agency["http_status"], work["http_status"]
     a_id = agency["agency"]
     if skip_agency_check:
@@ -66,6 +67,6 @@ def classify(agency: Column, work: Column, skip_agency_check: bool = False) -> C
         .when(F.coalesce(a_status == 404, F.lit(False)) | F.coalesce(w_status == 404, F.lit(False)), F.lit("not_found"))
         .when(a_status.isNotNull() & ~a_status.isin(200, 404), F.lit("error"))
         .when(w_status.isNull() | (w_status != 200), F.lit("error"))
-        .when(~F.coalesce(work["parse_ok"], F.lit(False)), F.lit("error"))
+        .when(F.lit(readable) & ~F.coalesce(work["parse_ok"], F.lit(False)), F.lit("error"))
         .otherwise(F.lit("fetched"))
     )

@@ -18,7 +18,7 @@ one name can never load its keywords and owns none.
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.functions import (
@@ -28,6 +28,7 @@ from papertrail.functions import (
     wall_time,
 )
 from papertrail.operators import catalog, projections, taxonomy
+from papertrail.plans import scratch
 from papertrail.operators import quality as q
 
 STAGES = {0: "required", 1: "journal", 2: "paper", 3: "authors", 4: "keywords", 5: "topics"}
@@ -85,35 +86,42 @@ def name_clashes(claims: DataFrame, materialize=None) -> DataFrame:
     """Works whose keyword names are taken by another ID: the works that fail.
 
     ``claims`` has ``source_record_id`` (NULL for names stored by earlier runs),
-    ``normalized_name``, ``keyword_id`` and ``_rank`` (batch order). A name
-    belongs to the ID of its earliest claim by a work that does not fail, and a
-    work fails when one of its names belongs to another ID. A failing work
-    takes no name, so the owners are computed again without the works found
-    failing, until the failing set no longer changes (two rounds on typical
-    landings). Each round is one aggregation and one join.
+    ``normalized_name``, ``keyword_id`` and ``_rank`` (batch order). The result is
+    that of loading the works one after another: a work fails when an earlier work
+    that loaded holds one of its names under another ID, and a failing work takes
+    no name. Only names that several IDs claim matter. Their works are settled in
+    rounds: one fails as soon as such a holder is known, and loads once every
+    earlier rival of all its names is known to fail. The earliest open work always
+    settles, so the rounds end.
     """
-    keep = materialize or (lambda df: df)
-    claims = keep(claims)
-    batch = claims.filter(F.col("source_record_id").isNotNull())
-    failing, seen = None, []
-    while True:
-        live = claims if failing is None else claims.join(failing, "source_record_id", "left_anti")
-        owners = live.groupBy("normalized_name").agg(F.min_by("keyword_id", "_rank").alias("_owner"))
-        # One small set of work IDs per round: cached, not written, while the
-        # claims it is computed from are read from their written copy.
-        nxt = (
-            batch.join(owners, "normalized_name").filter(F.col("_owner") != F.col("keyword_id"))
-            .select("source_record_id").distinct().persist()
+    # Each round is written: the plan of a cached table would hold all rounds before it.
+    keep = materialize or scratch.materialize
+    ids = claims.groupBy("normalized_name").agg(F.min("keyword_id").alias("lo"), F.max("keyword_id").alias("hi"))
+    contested = claims.join(ids.filter("lo < hi").select("normalized_name"), "normalized_name", "left_semi")
+    state = F.when(F.col("source_record_id").isNull(), F.lit("loads")).otherwise(F.lit("open"))
+    claims = keep(contested.withColumn("_state", state))
+    earlier = Window.partitionBy("normalized_name").orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
+
+    def rival(state: str) -> Column:
+        """Whether an earlier claim in this state has another ID."""
+        own = F.when(F.col("_state") == state, F.col("keyword_id"))
+        other = (F.min(own).over(earlier) != F.col("keyword_id")) | (F.max(own).over(earlier) != F.col("keyword_id"))
+        return F.coalesce(other, F.lit(False))
+
+    while not claims.filter("_state = 'open'").isEmpty():
+        works = (
+            claims.withColumns({"_taken": rival("loads"), "_waits": rival("open")}).filter("_state = 'open'")
+            .groupBy("source_record_id").agg(F.max("_taken").alias("_taken"), F.max("_waits").alias("_waits"))
+        )
+        settled = works.select(
+            "source_record_id",
+            F.when(F.col("_taken"), F.lit("fails")).when(F.col("_waits"), F.lit("open")).otherwise(F.lit("loads")).alias("_new"),
+        )
+        claims = keep(
+            claims.join(settled, "source_record_id", "left")
+            .withColumn("_state", F.coalesce("_new", "_state")).drop("_new")
         )
-        state = nxt.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("source_record_id")).alias("h")).first()
-        key = (state["n"], state["h"])
-        if failing is not None and key == seen[-1]:
-            return nxt
-        if key in seen:
-            # The rounds cycle without a stable set; the last set is kept.
-            return nxt
-        seen.append(key)
-        failing = nxt
+    return claims.filter("_state = 'fails'").select("source_record_id").distinct()
 
 
 def evaluate_stages(

@@ -134,7 +134,7 @@ def followup_verdicts(
     cands = papers.filter(non_empty(F.col("stored_doi")) & F.col("lookup_doi").isNotNull())
     answers = latest_answers(responses, key).withColumnRenamed("_key", "lookup_doi")
     c = cands.join(answers, "lookup_doi", "left").withColumn(
-        "outcome", RC.classify(F.col("agency_row"), F.col("work_row"), skip_agency_check)
+        "outcome", RC.classify(F.col("agency_row"), F.col("work_row"), skip_agency_check, readable=True)
     )
     failed = c.filter(F.col("outcome") != "fetched").select(
         "source_record_id", "lookup_doi", F.col("outcome").alias("match_status"),

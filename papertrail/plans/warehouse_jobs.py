@@ -10,6 +10,7 @@ job rewrites its own folder and a replay starts from the same inputs.
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,19 @@ class State:
         df.write.mode("overwrite").parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame | None:
+        """The table, or None if it was never written; any other failure is raised."""
         try:
             return self.spark.read.parquet(self.path(name))
-        except Exception:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    def carry(self, earlier: "State") -> None:
+        """Takes over every table of an earlier state that this one has not written."""
+        for name in [*CORE_STATE, *OTHER_STATE]:
+            if self.read(name) is None and (df := earlier.read(name)) is not None:
+                self.write(name, df)
 
     def tables(self, names) -> dict:
         out = {}
@@ -64,6 +74,10 @@ CORE_STATE = [
 ]
 
 
+# What later jobs add to the core tables, and the raw layer.
+OTHER_STATE = ["journal_topics", "paper_source_checks", "raw_work", "raw_author", "raw_venue", "raw_registry"]
+
+
 def write_core_warehouse(wh: Warehouse, tables: dict) -> None:
     """Write the core tables of an internal state in their warehouse shape."""
     simple = {
@@ -180,7 +194,8 @@ def load_works(
         F.count_if(F.col("processed_status") == "processed").cast("int").alias("records_out"),
         F.count_if(F.col("processed_status") == "failed").cast("int").alias("records_failed"),
     )
-    out.warehouse.write("ops.job_runs", job_run_row(spark, run_id, "process_works", "process", ts, counts))
+    earlier = prev.warehouse if prev is not None else None
+    out.warehouse.add("ops.job_runs", job_run_row(spark, run_id, "process_works", "process", ts, counts), earlier)
     ok = F.col("processed_status") == "processed"
     logs = outcomes.select(
         F.xxhash64(F.lit(run_id), "source_record_id").alias("log_id"),
@@ -190,7 +205,9 @@ def load_works(
         F.lit("work").alias("source_entity"), "source_record_id",
         F.when(~ok, F.col("process_error")).alias("error_detail"), stamp.alias("created_at"),
     )
-    out.warehouse.write("ops.job_logs", logs)
+    out.warehouse.add("ops.job_logs", logs, earlier)
+    if prev is not None:
+        out.carry(prev)
     out.write("outcomes", outcomes)
     return out.read("outcomes")
 
@@ -229,7 +246,7 @@ def reprocess_works(
     n_in = selected.agg(F.count(F.lit(1)).cast("int").alias("records_in")).withColumns(
         {"records_out": F.col("records_in"), "records_failed": F.lit(0)}
     )
-    out.warehouse.write("ops.job_runs", job_run_row(spark, "reprocess-1", "reprocess_works", "reprocess", run_ts or DEFAULT_RUN_TS, n_in))
+    out.warehouse.add("ops.job_runs", job_run_row(spark, "reprocess-1", "reprocess_works", "reprocess", run_ts or DEFAULT_RUN_TS, n_in))
     return o.select("source_record_id", "processed_status", "failed_stage")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from papertrail import schemas
 from papertrail.functions import non_empty, short_id
+from papertrail.functions.json import is_json_object
 from papertrail.sources.landing import spread
 
 DETAIL_SCHEMAS = {"author": schemas.AUTHOR_DETAIL, "venue": schemas.VENUE_DETAIL}
@@ -18,8 +19,7 @@ def parse_fetches(fetches: DataFrame, entity: str) -> DataFrame:
     p = spread(fetches).withColumn("record_id", short_id(F.col("requested_id"))).withColumn(
         "d", F.from_json("body", DETAIL_SCHEMAS[entity], schemas.CORRUPT)
     )
-    ok = F.col("body").isNotNull() & F.col("d").isNotNull() & F.col("d._corrupt_record").isNull()
-    p = p.withColumn("parse_ok", ok)
+    p = p.withColumn("parse_ok", is_json_object(F.col("body"), F.col("d")))
     return p.withColumn("entity_id", F.when(F.col("parse_ok"), short_id(F.col("d.id"))))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from papertrail import schemas
 from papertrail.functions import fingerprint, short_id
+from papertrail.functions.json import is_json_object
 from papertrail.sources.landing import spread
 
 
@@ -32,7 +33,7 @@ def parse_pages(pages: DataFrame, dedupe: bool = True) -> DataFrame:
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_status"))
         .when(F.col("body").isNull(), F.lit("empty_body"))
-        .when(F.col("_page._corrupt_record").isNotNull() | F.col("_page").isNull(), F.lit("invalid_json"))
+        .when(~is_json_object(F.col("body"), F.col("_page")), F.lit("invalid_json"))
     )
     return parsed.withColumn("reason", reason).withColumn("readable", F.col("reason").isNull())
 

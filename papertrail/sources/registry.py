@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from papertrail import schemas
 from papertrail.functions import lookup_doi, py_strip
+from papertrail.functions.json import is_json_object
 from papertrail.sources.landing import spread
 
 
@@ -13,8 +14,7 @@ def parse_registry(responses: DataFrame) -> DataFrame:
     parsed = spread(responses).withColumn("lookup_doi", lookup_doi(F.col("requested_doi"))).withColumn(
         "r", F.from_json("body", schemas.REGISTRY, schemas.CORRUPT)
     )
-    ok = F.col("body").isNotNull() & F.col("r").isNotNull() & F.col("r._corrupt_record").isNull()
-    return parsed.withColumn("parse_ok", ok)
+    return parsed.withColumn("parse_ok", is_json_object(F.col("body"), F.col("r")))
 
 
 def scan_registry_responses(responses: DataFrame) -> DataFrame:
@@ -32,20 +32,3 @@ def scan_registry_responses(responses: DataFrame) -> DataFrame:
 def readable_work_responses(responses: DataFrame) -> DataFrame:
     """Parsed work answers with status 200 and a readable body."""
     return parse_registry(responses).filter((F.col("kind") == "work") & (F.col("http_status") == 200) & F.col("parse_ok"))
-
-
-def latest_per_kind(responses: DataFrame) -> DataFrame:
-    """Per lookup DOI, the latest agency and the latest work response by
-    ``(fetched_at, response_id)``, side by side. Reduced map-side with ``max_by``."""
-    scanned = parse_registry(responses).filter(F.col("lookup_doi").isNotNull())
-    row = F.struct(
-        "response_id", "http_status", "fetched_at", "parse_ok",
-        F.lower(py_strip(F.col("r.message.agency.id"))).alias("agency"),
-        F.lower(py_strip(F.col("r.message.DOI"))).alias("response_doi"),
-        F.col("r.message.URL").alias("url"),
-    )
-    order = F.struct("fetched_at", "response_id")
-    return scanned.groupBy("lookup_doi").agg(
-        F.max_by(F.when(F.col("kind") == "agency", row), F.when(F.col("kind") == "agency", order)).alias("agency_row"),
-        F.max_by(F.when(F.col("kind") == "work", row), F.when(F.col("kind") == "work", order)).alias("work_row"),
-    )
