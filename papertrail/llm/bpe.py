@@ -21,6 +21,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
+from papertrail.llm import storage
 from papertrail.llm import words as W
 
 KNOWN_WORDS = 700_000
@@ -291,4 +292,4 @@ def transcode(documents: DataFrame, tokenizer: str) -> DataFrame:
                     names=["doc_id", "n_tokens", "ids", "decoded"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_tokens bigint, ids string, decoded string")
+    return storage.texts(documents).mapInArrow(run, "doc_id bigint, n_tokens bigint, ids string, decoded string")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from papertrail.llm import storage
 from papertrail.llm import words as W
 
 RESULT = "doc_id bigint, item_id bigint, n_shared bigint, n_item_shingles bigint, containment double"
@@ -112,7 +113,7 @@ def find_items(
     bounds the text of the items that are sent to the executors at once.
     """
     spark = documents.sparkSession
-    docs = documents.select("doc_id", "text")
+    docs = storage.texts(documents)
     result, rows, size = None, [], 0
 
     def search(block: list[tuple[int, str]]) -> DataFrame:

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from papertrail.llm import storage
 from papertrail.llm import words as W
 from papertrail.llm.components import connected_components
 from papertrail.llm.storage import small, written
@@ -176,7 +177,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     Null and empty texts are linked with nothing. Repeated rows are linked like any
     equal texts.
     """
-    texts = documents.select("doc_id", "text")
+    texts = storage.texts(documents)
     rows = written(_boundaries(texts, percent, width), "boundaries")
     kinds = rows.filter("kind is not null").groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
 

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from papertrail.llm import storage
 from papertrail.llm import words as W
 
 UNDETERMINED = "und"
@@ -243,6 +244,6 @@ def identify(documents: DataFrame, models: LanguageModels | None) -> DataFrame:
                     names=["doc_id", "lang_pred", "score", "nats", "rejected"],
                 )
 
-    return documents.select("doc_id", "text").mapInArrow(
+    return storage.texts(documents).mapInArrow(
         run, "doc_id bigint, lang_pred string, score double, nats double, rejected boolean"
     )

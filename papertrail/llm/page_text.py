@@ -132,7 +132,7 @@ def extract(pages: DataFrame, least_pages: int = 10, least_importance: float = 0
 
     kind = "page_id bigint, url string, blocks array<struct<place:string,text:string>>"
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
-    parsed = written(pages.select("page_id", "url", "html").mapInArrow(run, kind).withColumn("host", host), "page-blocks")
+    parsed = written(pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html").mapInArrow(run, kind).withColumn("host", host), "page-blocks")
 
     # Places of a page, and the page as a whole under the empty place, with a hash of what is there.
     whole = F.struct(F.lit("").alias("place"), F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("content"))

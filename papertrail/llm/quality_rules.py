@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from papertrail.llm import storage
 from papertrail.llm import words as W
 from papertrail.llm.storage import written
 
@@ -85,7 +86,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], *[pa.array(c.astype(np.int64)) for c in counts]], names=["doc_id", *COUNTS])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, " + ", ".join(f"{c} bigint" for c in COUNTS))
+    return storage.texts(documents).mapInArrow(run, "doc_id bigint, " + ", ".join(f"{c} bigint" for c in COUNTS))
 
 
 def measures() -> dict[str, Column]:

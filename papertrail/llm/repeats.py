@@ -208,7 +208,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     don't count as earlier than one another; rows without ID are left as they are
     and remove nothing.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     digest = texts.filter("doc_id is not null").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     first = digest.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     copies = written(digest.join(small(written(first, "copied-texts")), "digest").filter("doc_id > first").select("doc_id").distinct(), "copies")

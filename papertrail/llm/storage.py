@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from papertrail.plans.scratch import checkpoint_root
 
 
+def texts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` as a long and ``text``, whatever other columns there are."""
+    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A path that no other run uses, below the session's checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -18,6 +18,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from papertrail.llm import storage
 from papertrail.llm import words as W
 from papertrail.llm.bpe import KNOWN_WORDS, split_words
 from papertrail.llm.storage import new_path, written
@@ -131,7 +132,7 @@ def tokenized(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
                 ids = [b"".join(map(known.__getitem__, words)) + last for words in split]
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids binary")
+    return storage.texts(documents).mapInArrow(run, "doc_id bigint, ids binary")
 
 
 def write_token_files(tokens: DataFrame, path: str) -> None:
