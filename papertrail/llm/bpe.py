@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from papertrail.llm import storage
 from papertrail.llm import words as W
 
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 250_000
 _NONE = 1 << 30
 _CHUNK = 1024
 _SHORT = 64
