@@ -4,7 +4,7 @@ Texts are joined in regions around pivots, and texts at a region's boundary are
 copied to all regions that a similar text may lie in.
 
 * Texts with equal sets form one class; classes, not texts, are joined.
-* Regions: all shingles have one fixed order, the common ones last. Two sets that
+* Regions: all shingles have one fixed order, the more common ones later. Two sets that
   are at least ``percent`` alike share one of the first ``n - ceil(n * percent / 100) + 1``
   shingles of each in that order. Each such shingle is a region, and a class is
   copied to all regions that its boundary reaches. Most regions hold one class
@@ -32,8 +32,8 @@ from papertrail.llm import words as W
 from papertrail.llm.components import connected_components
 from papertrail.llm.storage import small, written
 
-COMMON_SHARE = 1000
-_LOCAL = 4
+_BUCKET_BITS = 20
+_SLICE = 1 << 12
 
 
 def _sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -46,27 +46,47 @@ def _kind(own: np.ndarray) -> int | None:
     return int(W.mix(own + np.uint64(len(own))).sum(dtype=np.uint64).view(np.int64)) if len(own) else None
 
 
-def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """Sorted shingles that about one in ``COMMON_SHARE`` texts or more have.
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
-    They are at most ``COMMON_SHARE`` times as many as an average text has shingles,
-    however many texts there are. They only set the order of shingles, on which
-    no result depends.
+
+def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
+    """How common the shingles of each hash bucket are: 0 for most, one more for each doubling.
+
+    The buckets count all shingles of all texts. A passage that many texts share
+    stands out from its bucket's other shingles, the more clearly the more texts
+    there are. The levels only set the order of shingles, on which no result depends,
+    and take the same memory for any number of texts.
     """
+    rows = "slice int, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _BUCKET_BITS, np.int64)
         for batch in batches:
             for piece in W.pieces(batch):
-                own = np.sort(np.concatenate([*_sets(piece["text"], width), np.zeros(0, np.uint64)]))
-                at = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1]))) if len(own) else np.zeros(0, np.int64)
-                n = np.diff(np.append(at, len(own)))
-                often = n >= _LOCAL
-                yield pa.RecordBatch.from_arrays([pa.array(own[at[often]].view(np.int64)), pa.array(n[often])], names=["s", "n"])
+                total += np.bincount(_bucket(W.text_shingles(piece["text"], width)[0]), minlength=len(total))
+        if total.any():
+            slices = np.minimum(total, 0xFFFF).astype(np.uint16).reshape(-1, _SLICE)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(slices)), pa.int32()), pa.array([x.tobytes() for x in slices], pa.binary())], names=["slice", "counts"]
+            )
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], names=["slice", "counts"]
+        )
 
-    least = texts.count() / COMMON_SHARE
-    rows = texts.select("text").mapInArrow(count, "s bigint, n bigint").groupBy("s").agg(F.sum("n").alias("n"))
-    found = rows.filter(F.col("n") >= least).select("s").toArrow()["s"].to_numpy()
-    return np.sort(found.astype(np.int64).view(np.uint64))
+    found = texts.select("text").mapInArrow(count, rows).repartition("slice").mapInArrow(add, rows).toArrow()
+    total = np.zeros((1 << _BUCKET_BITS) // _SLICE * _SLICE, np.int64).reshape(-1, _SLICE)
+    for at, counts in zip(found["slice"].to_pylist(), found["counts"].to_pylist(), strict=True):
+        total[at] = np.frombuffer(counts, np.int64)
+    usual = np.median(total)
+    above = (total.reshape(-1) - usual) / (4 * np.sqrt(usual) + 4)
+    return np.where(above >= 1, 1 + np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
 
 
 def _boundaries(texts: DataFrame, percent: int, width: int) -> DataFrame:
@@ -74,10 +94,10 @@ def _boundaries(texts: DataFrame, percent: int, width: int) -> DataFrame:
 
     Within a task only the first text of a class names the regions.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, width))
+    sent = texts.sparkSession.sparkContext.broadcast(shingle_levels(texts, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, seen = sent.value, {None}
+        levels, seen = sent.value, {None}
         for batch in batches:
             for piece in W.pieces(batch):
                 kinds, sizes, regions = [], [], []
@@ -86,11 +106,8 @@ def _boundaries(texts: DataFrame, percent: int, width: int) -> DataFrame:
                     kinds.append(_kind(own))
                     reach = 0 if kinds[-1] in seen else n - -(-n * percent // 100) + 1
                     seen.add(kinds[-1])
-                    if len(common) and n:
-                        last = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
-                        regions.append(np.concatenate((own[~last][:reach], own[last]))[:reach].view(np.int64))
-                    else:
-                        regions.append(own[:reach].view(np.int64))
+                    order = np.argsort(levels[_bucket(own)], kind="stable")[:reach]
+                    regions.append(own[order].view(np.int64))
                     sizes.append(n)
                 ends = np.concatenate(([0], np.cumsum([len(r) for r in regions])))
                 yield pa.RecordBatch.from_arrays(
