@@ -28,6 +28,7 @@ from papertrail.llm import words as W
 UNDETERMINED = "und"
 _ORDER = 4
 _SHORT = 40
+_PIECE_BYTES = 1 << 20
 
 
 @functools.cache
@@ -159,7 +160,7 @@ def train(labelled: DataFrame, max_grams: int = 1 << 20, calibration_rows: int =
             return [_sums(np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts]))]
 
         for batch in batches:
-            for piece in W.pieces(batch):
+            for piece in W.pieces(batch, max_bytes=_PIECE_BYTES):
                 for lang in piece["lang"].unique().to_pylist():
                     own = piece.filter(pc.equal(piece["lang"], lang))
                     keys = np.sort(_grams(own["text"])[0])
@@ -188,14 +189,15 @@ def train(labelled: DataFrame, max_grams: int = 1 << 20, calibration_rows: int =
     table = np.zeros((len(keys), len(languages)))
     table[place, np.searchsorted(np.array(languages, dtype=object), lang)] = kept["n"].to_numpy()
     models = LanguageModels.fit(languages, keys, table)
-    sample = labelled.limit(calibration_rows).toArrow().combine_chunks()
-    return _calibrated(models, sample["text"].combine_chunks(), sample["lang"].to_pylist())
+    return _calibrated(models, labelled.limit(calibration_rows).toArrow())
 
 
-def _calibrated(models: LanguageModels, texts: pa.Array, langs: list[str]) -> LanguageModels:
+def _calibrated(models: LanguageModels, sample: pa.Table) -> LanguageModels:
     """Sets the sharpness that makes the true languages likeliest, and each language's limit."""
-    entropies, letters = models.entropies(texts)
-    true = np.array([models.languages.index(x) for x in langs])
+    parts = [models.entropies(p["text"]) for b in sample.to_batches() for p in W.pieces(b, max_bytes=_PIECE_BYTES)]
+    entropies = np.concatenate([np.zeros((0, len(models.languages))), *[e for e, _ in parts]])
+    letters = np.concatenate([np.zeros(0, np.int64), *[n for _, n in parts]])
+    true = np.array([models.languages.index(x) for x in sample["lang"].to_pylist()], np.int64)
     use = letters > 0
     entropies, true, letters = entropies[use], true[use], letters[use]
     best = -np.inf
@@ -228,7 +230,7 @@ def identify(documents: DataFrame, models: LanguageModels | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sent.value
         for batch in batches:
-            for piece in W.pieces(batch):
+            for piece in W.pieces(batch, max_bytes=_PIECE_BYTES):
                 n = piece.num_rows
                 names, score, nats, rejected = [UNDETERMINED] * n, np.zeros(n), np.zeros(n), np.ones(n, bool)
                 if own is not None:
