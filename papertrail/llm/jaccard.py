@@ -51,7 +51,7 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
-    """How common the shingles of each hash bucket are: 0 for most, one more for each doubling.
+    """How common the shingles of each hash bucket are, in steps that widen with the count.
 
     The buckets count all shingles of all texts. A passage that many texts share
     stands out from its bucket's other shingles, the more clearly the more texts
@@ -85,8 +85,8 @@ def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
     for at, counts in zip(found["slice"].to_pylist(), found["counts"].to_pylist(), strict=True):
         total[at] = np.frombuffer(counts, np.int64)
     usual = np.median(total)
-    above = (total.reshape(-1) - usual) / (4 * np.sqrt(usual) + 4)
-    return np.where(above >= 1, 1 + np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
+    above = np.maximum(total.reshape(-1) - usual, 0) / (np.sqrt(usual) + 1)
+    return (4 * np.log2(1 + above)).astype(np.uint8)
 
 
 def _boundaries(texts: DataFrame, percent: int, width: int) -> DataFrame:
