@@ -88,6 +88,9 @@ def merge_raw(
     Every sighting refreshes ``last_seen_at``, the run ID and the keyword or URL.
     With ``requeue_unprocessed`` (the registry variant) an unchanged payload whose
     row is not ``processed`` is re-queued and counted as well.
+
+    A sighting older than the stored one arrived late: it counts, and may move the
+    first sighting back, but leaves the stored payload and its status as they are.
     """
     s = sightings.filter(F.col("record_id").isNotNull())
     keys = ["entity", "record_id"]
@@ -96,18 +99,18 @@ def merge_raw(
             *keys,
             F.col("fingerprint").alias("_stored_fp"),
             F.col("processed_status").alias("_stored_status"),
-            F.col("fetched_at").alias("_stored_fetched"),
+            F.col("seq").alias("_stored_seq"),
         )
-        s = s.join(stored, keys, "left")
+        s = s.join(stored, keys, "left").withColumn("_late", F.coalesce(F.col("seq") < F.col("_stored_seq"), F.lit(False)))
     else:
         s = s.withColumns(
             {
                 "_stored_fp": F.lit(None).cast("string"),
                 "_stored_status": F.lit(None).cast("string"),
-                "_stored_fetched": F.lit(None).cast("timestamp_ntz"),
+                "_late": F.lit(False),
             }
         )
-    w = Window.partitionBy(*keys).orderBy("seq")
+    w = Window.partitionBy(*keys, "_late").orderBy("seq")
     prev = F.coalesce(F.lag("fingerprint").over(w), F.when(F.row_number().over(w) == 1, F.col("_stored_fp")))
     changed = prev.isNull() | (prev != F.col("fingerprint"))
     s = s.withColumn("_changed", changed)
@@ -128,12 +131,12 @@ def merge_raw(
     agg = s.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if("_changed").alias("_c"),
+        F.count_if(F.col("_changed") & ~F.col("_late")).alias("_new"),
         F.min("landed_at").alias("_first"),
         F.max_by(last, "seq").alias("_last"),
         F.max("seq").alias("_seq"),
         F.min("seq").alias("_first_seq"),
         F.min_by("primary_topic_id", "seq").alias("_first_topic"),
-        F.first("_stored_fetched").alias("_stored_fetched"),
     )
     inc = agg.select(
         *keys,
@@ -143,13 +146,14 @@ def merge_raw(
         F.lit(run_id).alias("pipeline_run_id"),
         F.col("_last.raw_data").alias("raw_data"),
         F.col("_last.fingerprint").alias("fingerprint"),
-        F.coalesce("_stored_fetched", "_first").alias("fetched_at"),
+        F.col("_first").alias("fetched_at"),
         F.col("_last.landed_at").alias("last_seen_at"),
         F.col("_n").alias("sightings"),
         F.col("_c").alias("times_changed"),
         F.col("_seq").alias("seq"),
         F.col("_first_seq").alias("first_seq"),
         F.col("_first_topic").alias("first_primary_topic_id"),
+        "_new",
     )
     if current is None:
         return inc.withColumns(
@@ -158,7 +162,9 @@ def merge_raw(
     cur = current.alias("c")
     j = cur.drop("_change").join(inc.alias("i"), keys, "full_outer")
     hit = F.col("i.raw_id").isNotNull()
-    requeued = hit & (F.col("i.times_changed") > 0)
+    requeued = hit & (F.col("i._new") > 0)
+    newest = hit & F.coalesce(F.col("i.seq") >= F.col("c.seq"), F.lit(True))
+    earlier = hit & F.coalesce(F.col("i.first_seq") < F.col("c.first_seq"), F.lit(True))
     cols = [F.col(k) for k in keys]
     for c in RAW_COLUMNS:
         if c in keys:
@@ -168,13 +174,13 @@ def merge_raw(
         elif c == "process_error":
             cols.append(F.when(requeued, F.lit(None)).otherwise(F.col("c.process_error")).alias(c))
         elif c in ("fetched_at", "first_seq", "first_primary_topic_id"):
-            cols.append(F.when(F.col("c.raw_id").isNotNull(), F.col(f"c.{c}")).otherwise(F.col(f"i.{c}")).alias(c))
+            cols.append(F.when(earlier, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c))
         elif c in ("sightings", "times_changed"):
             # Counts over the life of the row: stored plus this batch.
             total = F.coalesce(F.col(f"c.{c}"), F.lit(0)) + F.coalesce(F.col(f"i.{c}"), F.lit(0))
             cols.append(total.cast("bigint").alias(c))
         else:
-            cols.append(F.when(hit, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c))
+            cols.append(F.when(hit if c == "pipeline_run_id" else newest, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c))
     cols.append(
         F.when(F.col("c.raw_id").isNull(), F.lit("inserted")).when(hit, F.lit("updated")).otherwise(F.lit("unchanged")).alias("_change")
     )

@@ -1,7 +1,10 @@
 """Loading works into the core tables: stages, raw merges, links, jobs and the stream."""
 
+from pyspark.sql import functions as F
+
 from tests.builders import at, page_body, rows, work
 
+from papertrail.operators.raw import merge_raw, work_raw_sightings
 from papertrail.plans import catalog, raw
 from papertrail.plans.scratch import run_folder
 from papertrail.plans.warehouse_jobs import State, load_works, reprocess_works
@@ -69,6 +72,24 @@ def test_raw_merge_counts_changes_per_sighting(spark, landing):
     assert (m["fetched_at"], m["last_seen_at"]) == (at(0), at(3))
 
 
+def test_late_sightings_leave_the_newest_payload(spark, landing):
+    old, new = work("W1", title="Old"), work("W1", title="New")
+    lp = landing.pages(
+        [
+            (1, "x", at(0), 200, page_body([old])),
+            (2, "y", at(2), 200, page_body([old])),
+            (3, "z", at(5), 200, page_body([new])),
+        ]
+    ).empty_rest()
+    pages = spark.read.parquet(f"{lp.root}/work_pages.parquet")
+    seen = {n: work_raw_sightings(pages.filter(f"page_id = {n}")) for n in (1, 2, 3)}
+    stored = merge_raw(merge_raw(None, seen[2], "r"), seen[3], "r").withColumn("processed_status", F.lit("processed"))
+    late, once = merge_raw(stored, seen[1], "r").first(), merge_raw(None, work_raw_sightings(pages), "r").first()
+    kept = ["raw_data", "fingerprint", "query_keyword", "fetched_at", "last_seen_at", "sightings", "seq", "first_seq"]
+    assert [late[c] for c in kept] == [once[c] for c in kept]
+    assert (late["fetched_at"], late["last_seen_at"], late["processed_status"]) == (at(0), at(5), "processed")
+
+
 def test_load_job_writes_tables_and_a_replay_changes_nothing(spark, landing):
     lp = staged_pages(landing)
     pages = spark.read.parquet(f"{lp.root}/work_pages.parquet")
