@@ -1,20 +1,24 @@
 """The main text of web pages, found by comparing the pages of a site.
 
-Every page is parsed into blocks of text, each with its place in the page: the tags
-and classes around it. The places of all pages of a host form one style tree. A
-place that looks alike on page after page belongs to the frame of the site, one
-whose content changes with the page to the articles. Its importance is the entropy
-of its content over the pages, relative to that of whole pages. Blocks in places of
-low importance go, and so do those whose tags or classes say that they are menus,
-notices, comments and the like.
+Every page is parsed into blocks of text, and the elements around them, known by
+their tags and classes, form one style tree for all pages of a host. An element that
+looks alike on page after page belongs to the frame of the site, one whose content
+changes with the page to the articles. Its importance is the entropy of its content
+over the pages that have it, as a share of the most that they allow.
+
+Elements whose tag or name says that they are menus, notices, comments and the like
+have no importance, unless they hold nearly all text of their pages. What they say
+doesn't reach into an ``article`` or ``main`` element inside them.
 """
 
+import hashlib
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrail.llm.storage import small, written
@@ -23,7 +27,7 @@ from papertrail.llm.storage import small, written
 _UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "svg", "object", "canvas", "title"}
 # Elements around the main text.
 _FRAME = {"nav", "aside", "footer", "form", "button", "select", "textarea", "dialog", "menu"}
-# Words in a class, ID or role that mark such elements.
+# Words in a class, ID or role that mark such elements, or what lies beside the main text in them.
 _FRAME_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie", "cookies",
     "consent", "disqus", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
@@ -42,19 +46,46 @@ _ENDS = {
 }
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _words(name: str) -> set[str]:
+    return set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+
+
+@dataclass
+class Element:
+    """All elements of a page that have the same tags and classes around them."""
+
+    place: int
+    around: "Element | None" = None
+    main: bool = False
+    # The element that marks this one as part of the frame, and whether it could be a mere wrapper.
+    frame: "Element | None" = None
+    doubtful: bool = False
+    holds_text: bool = False
+    content: int = 0
+    chars: int = 0
+
+
 class PageBlocks(HTMLParser):
-    """Collects ``(place, in the frame, in the main element, text)`` for every block of a page."""
+    """Collects the elements of a page, outer ones first, and its blocks of text, each with its element."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
-        self.blocks: list[tuple[str, bool, bool, str]] = []
+        self.elements = {0: Element(0)}
+        self.open: list[tuple[str, Element, bool]] = [("", self.elements[0], False)]
+        self.blocks: list[tuple[Element, str]] = []
         self.text: list[str] = []
 
     def flush(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            _, place, frame, main, _ = next(x for x in reversed(self.open) if x[0] not in _INLINE)
-            self.blocks.append((place, frame, main, text))
+            element = self.open[-1][1]
+            element.holds_text = True
+            element.content += _hash(text)
+            element.chars += len(text)
+            self.blocks.append((element, text))
         self.text = []
 
     def _end(self, tags: set[str], within: set[str]) -> None:
@@ -66,6 +97,23 @@ class PageBlocks(HTMLParser):
             if self.open[i][0] in within:
                 return
 
+    def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
+        around = self.open[-1][1]
+        by_tag = tag in _FRAME or (tag == "header" and not around.main)
+        by_name = tag not in ("html", "body") and tag not in _MAIN and any(
+            # Inside an article, IDs are often made from its headings, such as related-work.
+            words <= _FRAME_WORDS if k == "id" and around.main else words & _FRAME_WORDS
+            for k, v in attrs if k in ("class", "id", "role") and (words := _words(v or ""))
+        )
+        kind = next((v for k, v in attrs if k == "class" and v), "")
+        place = _hash(f"{around.place}/{tag}.{'.'.join(sorted(kind.split()))}.{by_name}")
+        if place not in self.elements:
+            new = self.elements[place] = Element(place, around, around.main or tag in _MAIN)
+            new.frame = None if tag in _MAIN else around.frame
+            if (by_tag or by_name) and (new.frame is None or new.frame.doubtful):
+                new.frame, new.doubtful = new, not by_tag or tag == "form"
+        return self.elements[place]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
@@ -78,14 +126,8 @@ class PageBlocks(HTMLParser):
                 self._end({"p"}, {"div", "td", "th", "li", "section", "article", "button"})
         if tag in _EMPTY:
             return
-        _, place, frame, main, unseen = self.open[-1]
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        frame = frame or tag in _FRAME or (tag == "header" and not main)
-        if named and tag not in ("html", "body") and tag not in _MAIN:
-            frame = frame or not _FRAME_WORDS.isdisjoint(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
-        kind = next((v for k, v in attrs if k == "class" and v), "")
-        place = place if tag in _INLINE else f"{place}/{tag}" + (f".{'.'.join(sorted(kind.split()))}" if kind else "")
-        self.open.append((tag, place, frame, main or tag in _MAIN, unseen or tag in _UNSEEN))
+        element = self.open[-1][1] if tag in _INLINE else self._element(tag, attrs)
+        self.open.append((tag, element, self.open[-1][2] or tag in _UNSEEN))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _INLINE:
@@ -96,57 +138,90 @@ class PageBlocks(HTMLParser):
         self.flush()
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][4]:
+        if not self.open[-1][2]:
             self.text.append(data)
 
 
-def page_blocks(html: str) -> list[tuple[str, bool, bool, str]]:
+def parse_page(html: str) -> dict:
+    """A page's blocks and its elements with a hash and the length of all text in them."""
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.blocks
-
-
-def extract(pages: DataFrame, least_pages: int = 10, least_importance: float = 0.2) -> DataFrame:
+    elements = list(parser.elements.values())
+    for e in reversed(elements[1:]):
+        e.around.content += e.content
+        e.around.chars += e.chars
+    return {
+        "chars": elements[0].chars,
+        "elements": [
+            {"place": e.place, "content": e.content % (1 << 63), "chars": e.chars, "main": e.main, "doubtful": e.doubtful}
+            for e in elements if e.chars and (e.holds_text or e.doubtful)
+        ],
+        "blocks": [{"place": e.place, "frame": e.frame and e.frame.place, "main": e.main, "text": t} for e, t in parser.blocks],
+    }
+
+
+_PARSED = pa.struct([
+    ("chars", pa.int64()),
+    ("elements", pa.list_(pa.struct([("place", pa.int64()), ("content", pa.int64()), ("chars", pa.int64()), ("main", pa.bool_()), ("doubtful", pa.bool_())]))),
+    ("blocks", pa.list_(pa.struct([("place", pa.int64()), ("frame", pa.int64()), ("main", pa.bool_()), ("text", pa.string())]))),
+])
+
+
+def extract(pages: DataFrame, least_pages: int = 10, least_importance: float = 0.2, wrapper_share: float = 0.8) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
-    Blocks stand in page order, one on each line, with single blanks inside. Where a
-    page has an ``article`` or ``main`` element, only that counts. A place is dropped
-    for its importance only on hosts with ``least_pages`` pages or more. Null, empty
-    and broken pages give what text they have, at worst an empty one; pages without
-    a URL count as one site. Repeated rows are extracted each.
+    Blocks stand in page order, one on each line, with single blanks inside. Where
+    ``article`` and ``main`` elements have at least half of the text that is left, only
+    they count. An element named like a part of the frame is taken for a wrapper if it
+    holds ``wrapper_share`` of the text of its pages. Null, empty and broken pages give
+    what text they have, at worst an empty one; pages without a URL count as one site.
+    An element is dropped for its importance only if ``least_pages`` pages have it.
+    Repeated rows are extracted each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = pa.struct([("place", pa.string()), ("text", pa.string())])
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 piece = batch.slice(at, 64)
-                out = []
-                for html in piece["html"].to_pylist():
-                    found = [b for b in page_blocks(html or "") if not b[1]]
-                    main = [b for b in found if b[2]]
-                    out.append([{"place": place, "text": text} for place, _, _, text in main or found])
-                yield pa.RecordBatch.from_arrays([piece["page_id"], piece["url"], pa.array(out, pa.list_(block))], names=["page_id", "url", "blocks"])
-
-    kind = "page_id bigint, url string, blocks array<struct<place:string,text:string>>"
+                parsed = pa.array([parse_page(html or "") for html in piece["html"].to_pylist()], _PARSED)
+                yield pa.RecordBatch.from_arrays([piece["page_id"], piece["url"], *parsed.flatten()], names=["page_id", "url", *_PARSED.names])
+
+    kind = (
+        "page_id bigint, url string, chars bigint, "
+        "elements array<struct<place:bigint,content:bigint,chars:bigint,main:boolean,doubtful:boolean>>, "
+        "blocks array<struct<place:bigint,frame:bigint,main:boolean,text:string>>"
+    )
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
     parsed = written(pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html").mapInArrow(run, kind).withColumn("host", host), "page-blocks")
 
-    # Places of a page, and the page as a whole under the empty place, with a hash of what is there.
-    whole = F.struct(F.lit("").alias("place"), F.xxhash64(F.transform("blocks", lambda b: b["text"])).alias("content"))
-    places = F.transform(F.array_distinct(F.transform("blocks", lambda b: b["place"])), lambda p: F.struct(
-        p.alias("place"), F.xxhash64(F.filter("blocks", lambda b: b["place"] == p)).alias("content")))
-    contents = parsed.select("host", F.explode(F.concat(F.array(whole), places)).alias("x")).groupBy("host", "x.place", "x.content").count()
+    # One row for each element of each page, then for each of its contents.
+    once = parsed.select("host", F.col("page_id").alias("page"), F.col("chars").alias("all"), F.explode("elements").alias("e")).groupBy("host", "page", "e.place").agg(
+        F.min(F.struct("e.content", "e.chars", "all", "e.main", "e.doubtful")).alias("e")
+    )
+    contents = once.groupBy("host", "place", "e.content", "e.main", "e.doubtful").agg(
+        F.count("*").alias("count"), F.sum("e.chars").alias("chars"), F.sum("e.all").alias("all")
+    )
     n = F.sum("count")
-    entropy = (F.log(n) - F.sum(F.col("count") * F.log("count")) / n).alias("entropy")
-    tree = contents.groupBy("host", "place").agg(n.alias("pages"), entropy)
-    site = tree.filter("place = ''").select("host", F.col("entropy").alias("most"))
-    low = tree.filter((F.col("place") != "") & (F.col("pages") >= least_pages)).join(site, "host").filter(
-        F.col("entropy") < F.col("most") * least_importance
+    tree = contents.groupBy("host", "place", "main", "doubtful").agg(
+        n.alias("pages"), (F.log(n) - F.sum(F.col("count") * F.log("count")) / n).alias("entropy"), (F.sum("chars") / F.sum("all")).alias("share")
+    )
+    low = (F.col("pages") >= least_pages) & (F.col("entropy") < F.log("pages") * least_importance)
+    wrapper = F.col("doubtful") & (F.col("share") >= wrapper_share)
+    sites = tree.filter(low | wrapper).groupBy("host").agg(
+        F.collect_list(F.when(low, F.col("place"))).alias("low"), F.collect_list(F.when(wrapper, F.col("place"))).alias("wrappers")
     )
-    low = written(low.groupBy("host").agg(F.collect_list("place").alias("low")), "frame-places")
-    kept = F.filter("blocks", lambda b: ~F.array_contains(F.coalesce("low", F.array().cast("array<string>")), b["place"]))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    return parsed.join(small(low), "host", "left").select("page_id", "url", text.alias("text"))
+    sites = written(sites, "page-frames")
+
+    def listed(places: str, place: Column) -> Column:
+        return F.array_contains(F.coalesce(places, F.array().cast("array<bigint>")), place)
+
+    def length(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.lit(0), lambda n, b: n + F.char_length(b["text"]))
+
+    left = F.filter("blocks", lambda b: ~listed("low", b["place"]) & (b["frame"].isNull() | listed("wrappers", b["frame"])))
+    found = parsed.join(small(sites), "host", "left").select("page_id", "url", left.alias("left"))
+    found = found.select("page_id", "url", "left", F.filter("left", lambda b: b["main"]).alias("main"))
+    chosen = F.when((F.size("main") > 0) & (2 * length(F.col("main")) >= length(F.col("left"))), F.col("main")).otherwise(F.col("left"))
+    return found.select("page_id", "url", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n").alias("text"))

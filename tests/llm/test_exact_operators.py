@@ -171,6 +171,19 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in page_text.extract(rows).collect()} == {1: "A&B\none two\nthree", 2: "", 3: "plain"}
 
 
+def page_texts(spark, pages):
+    rows = [(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)]
+    return [r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_names_around_an_article_do_not_remove_it(spark):
+    menu = "<nav>Home</nav>"
+    article = '<article><p>one</p><div class="share">Send</div></article>'
+    pages = [f'{menu}<div class="layout has-sidebar"><div class="sidebar">Links</div>{article}</div>', f'{menu}<aside class="widget">{article}</aside>']
+    assert page_texts(spark, pages) == ["one", "one"]
+    assert page_texts(spark, [f'{menu}<div class="no-sidebar"><p>{"long text " * 9}</p></div>']) == [("long text " * 9).strip()]
+
+
 def test_hashes_do_not_depend_on_the_place():
     from papertrail.llm import words
 
