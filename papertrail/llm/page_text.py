@@ -4,8 +4,11 @@ Every page is parsed into blocks of text, and the elements around them, known by
 their tags and classes, form one style tree for all pages of a host. An element that
 looks alike on page after page belongs to the frame of the site, one whose content
 changes with the page to the articles. Its importance is the entropy of its content
-over the pages that have it, as a share of the most that they allow.
+over the distinct pages that have it, as a share of the most that they allow. With
+few pages it stays near 1, and longer so inside ``article`` and ``main`` elements.
 
+Headings are weighed with the element around them, and so is all running text of
+``article`` and ``main`` elements: a heading that every recipe has stays with it.
 Elements whose tag or name says that they are menus, notices, comments and the like
 have no importance, unless they hold nearly all text of their pages. What they say
 doesn't reach into an ``article`` or ``main`` element inside them.
@@ -34,6 +37,11 @@ _FRAME_WORDS = {
     "popup", "promo", "related", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 _MAIN = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "th", "dt", "caption", "legend", "summary"}
+# Parts of running text.
+_TEXT = {
+    "p", "ul", "ol", "li", "dl", "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "blockquote", "pre", "figure", "figcaption", "address",
+}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -99,12 +107,16 @@ class PageBlocks(HTMLParser):
 
     def _element(self, tag: str, attrs: list[tuple[str, str | None]]) -> Element:
         around = self.open[-1][1]
+        if tag in _HEADINGS:
+            return around
         by_tag = tag in _FRAME or (tag == "header" and not around.main)
         by_name = tag not in ("html", "body") and tag not in _MAIN and any(
             # Inside an article, IDs are often made from its headings, such as related-work.
             words <= _FRAME_WORDS if k == "id" and around.main else words & _FRAME_WORDS
             for k, v in attrs if k in ("class", "id", "role") and (words := _words(v or ""))
         )
+        if around.main and tag in _TEXT and not by_name:
+            return around
         kind = next((v for k, v in attrs if k == "class" and v), "")
         place = _hash(f"{around.place}/{tag}.{'.'.join(sorted(kind.split()))}.{by_name}")
         if place not in self.elements:
@@ -143,7 +155,7 @@ class PageBlocks(HTMLParser):
 
 
 def parse_page(html: str) -> dict:
-    """A page's blocks and its elements with a hash and the length of all text in them."""
+    """A page's blocks, its elements with a hash and the length of all text in them, and a hash of its main text."""
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
@@ -152,7 +164,9 @@ def parse_page(html: str) -> dict:
     for e in reversed(elements[1:]):
         e.around.content += e.content
         e.around.chars += e.chars
+    likely = [t for e, t in parser.blocks if e.main and not e.frame] or [t for e, t in parser.blocks if not e.frame]
     return {
+        "page": _hash("\n".join(likely or [t for _, t in parser.blocks])),
         "chars": elements[0].chars,
         "elements": [
             {"place": e.place, "content": e.content % (1 << 63), "chars": e.chars, "main": e.main, "doubtful": e.doubtful}
@@ -163,13 +177,13 @@ def parse_page(html: str) -> dict:
 
 
 _PARSED = pa.struct([
-    ("chars", pa.int64()),
+    ("page", pa.int64()), ("chars", pa.int64()),
     ("elements", pa.list_(pa.struct([("place", pa.int64()), ("content", pa.int64()), ("chars", pa.int64()), ("main", pa.bool_()), ("doubtful", pa.bool_())]))),
     ("blocks", pa.list_(pa.struct([("place", pa.int64()), ("frame", pa.int64()), ("main", pa.bool_()), ("text", pa.string())]))),
 ])
 
 
-def extract(pages: DataFrame, least_pages: int = 10, least_importance: float = 0.2, wrapper_share: float = 0.8) -> DataFrame:
+def extract(pages: DataFrame, least_importance: float = 0.2, wrapper_share: float = 0.8) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Blocks stand in page order, one on each line, with single blanks inside. Where
@@ -177,8 +191,8 @@ def extract(pages: DataFrame, least_pages: int = 10, least_importance: float = 0
     they count. An element named like a part of the frame is taken for a wrapper if it
     holds ``wrapper_share`` of the text of its pages. Null, empty and broken pages give
     what text they have, at worst an empty one; pages without a URL count as one site.
-    An element is dropped for its importance only if ``least_pages`` pages have it.
-    Repeated rows are extracted each.
+    Pages with the same main text count once in the comparison. Repeated rows are
+    extracted each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,15 +203,15 @@ def extract(pages: DataFrame, least_pages: int = 10, least_importance: float = 0
                 yield pa.RecordBatch.from_arrays([piece["page_id"], piece["url"], *parsed.flatten()], names=["page_id", "url", *_PARSED.names])
 
     kind = (
-        "page_id bigint, url string, chars bigint, "
+        "page_id bigint, url string, page bigint, chars bigint, "
         "elements array<struct<place:bigint,content:bigint,chars:bigint,main:boolean,doubtful:boolean>>, "
         "blocks array<struct<place:bigint,frame:bigint,main:boolean,text:string>>"
     )
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
     parsed = written(pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html").mapInArrow(run, kind).withColumn("host", host), "page-blocks")
 
-    # One row for each element of each page, then for each of its contents.
-    once = parsed.select("host", F.col("page_id").alias("page"), F.col("chars").alias("all"), F.explode("elements").alias("e")).groupBy("host", "page", "e.place").agg(
+    # One row for each element of each distinct page, then for each of its contents.
+    once = parsed.select("host", "page", F.col("chars").alias("all"), F.explode("elements").alias("e")).groupBy("host", "page", "e.place").agg(
         F.min(F.struct("e.content", "e.chars", "all", "e.main", "e.doubtful")).alias("e")
     )
     contents = once.groupBy("host", "place", "e.content", "e.main", "e.doubtful").agg(
@@ -207,7 +221,10 @@ def extract(pages: DataFrame, least_pages: int = 10, least_importance: float = 0
     tree = contents.groupBy("host", "place", "main", "doubtful").agg(
         n.alias("pages"), (F.log(n) - F.sum(F.col("count") * F.log("count")) / n).alias("entropy"), (F.sum("chars") / F.sum("all")).alias("share")
     )
-    low = (F.col("pages") >= least_pages) & (F.col("entropy") < F.log("pages") * least_importance)
+    # Until other pages say more, an element counts as important; an article's part needs more of them.
+    belief, others = F.when(F.col("main"), 1.0).otherwise(0.25), F.col("pages") - 1
+    relative = F.when(others > 0, F.col("entropy") / F.log("pages")).otherwise(1.0)
+    low = (belief + others * relative) / (belief + others) < least_importance
     wrapper = F.col("doubtful") & (F.col("share") >= wrapper_share)
     sites = tree.filter(low | wrapper).groupBy("host").agg(
         F.collect_list(F.when(low, F.col("place"))).alias("low"), F.collect_list(F.when(wrapper, F.col("place"))).alias("wrappers")

@@ -184,6 +184,15 @@ def test_names_around_an_article_do_not_remove_it(spark):
     assert page_texts(spark, [f'{menu}<div class="no-sidebar"><p>{"long text " * 9}</p></div>']) == [("long text " * 9).strip()]
 
 
+@pytest.mark.parametrize("n", [3, 30])
+def test_what_articles_share_stays_and_the_frame_of_the_site_goes(spark, n):
+    recipe = "<div class='top'>Our site</div><article><h1>Dish {0}</h1><h2>Method</h2><p>Stir {0} times</p></article>"
+    assert page_texts(spark, [recipe.format(i) for i in range(n)]) == [f"Dish {i}\nMethod\nStir {i} times" for i in range(n)]
+    plain = "<div class='top'>Our site</div><div class='text'><h2>Method</h2><p>Stir {0} times</p></div>"
+    copies = ["<div class='text'><p>Copied</p><div class='table'>1 2 3</div></div>"] * n
+    assert page_texts(spark, [*[plain.format(i) for i in range(n)], *copies]) == [*[f"Method\nStir {i} times" for i in range(n)], *["Copied\n1 2 3"] * n]
+
+
 def test_hashes_do_not_depend_on_the_place():
     from papertrail.llm import words
 
