@@ -7,9 +7,11 @@ quoted value, overlaps included. Gradient-boosted trees score the candidates by
 their format and surroundings, and a threshold calibrated for precision selects.
 
 The trees learn without hand-made labels: a candidate right after a word like
-``token`` or ``password`` counts as a secret, others don't, and the trees never
-see that word. So they carry over to secrets that nothing announces. Candidates
-are counted by their (few, bounded) feature values over all texts before training.
+``token`` or ``password`` counts as a secret, one made of ordinary words and numbers,
+as in links and dates, as none. The trees never see the announcing word, so they carry
+over to secrets that nothing announces; such candidates teach nothing themselves.
+Announced candidates are always selected. Candidates are counted by their (few,
+bounded) feature values over all texts before training.
 The trained trees become one SQL expression.
 
 Regular expressions use possessive loops and start only where a run of characters
@@ -39,6 +41,8 @@ _ADDRESS = rf"^{_PART}(?:\.{_PART}){{3}}$"
 # Runs that mix letters and digits, and values in quotes.
 _GENERATORS = [r"(?:\G|(?<![A-Za-z0-9_+/-]))[A-Za-z0-9_+/-]{12,}+", r'(?<=")[^\s"]{8,200}+(?=")']
 _ANNOUNCED = r'(?i)(?:token|secret|password|passwd|api.?key|credential)\W{0,6}$'
+# Where letters, digits and cases mix inside a word.
+_MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]"
 FEATURES = ["length", "digits", "letters", "variety", "hex", "quoted", "assigned"]
 _SPAN = "array<struct<start:int,end:int,match:string>>"
 
@@ -89,7 +93,7 @@ def _checked(kind: str) -> Column:
 
 
 def _described(text: Column, span: Column) -> Column:
-    """A candidate with its features, each of a few whole values, and its weak label."""
+    """A candidate with its features, each of a few whole values, and its weak label, null if unknown."""
     match, size = span["match"], span["end"] - span["start"]
 
     def share(others: str) -> Column:
@@ -108,7 +112,7 @@ def _described(text: Column, span: Column) -> Column:
     return F.struct(
         span["start"].alias("start"), span["end"].alias("end"),
         *[values[f].cast("int").cast("double").alias(f) for f in FEATURES],
-        before.rlike(_ANNOUNCED).cast("double").alias("label"),
+        F.when(before.rlike(_ANNOUNCED), 1.0).when(~match.rlike(_MIXED), 0.0).alias("label"),
     )
 
 
@@ -124,7 +128,8 @@ def _tree(node, features: Column) -> Column:
 
 def _selector(candidates: DataFrame, precision: float, trees: int):
     """A function from a candidate to its score, and the score it must reach; None without examples of both labels."""
-    counted = candidates.select(F.explode("candidates").alias("c")).groupBy(*[F.col(f"c.{f}").alias(f) for f in [*FEATURES, "label"]])
+    labelled = candidates.select(F.explode("candidates").alias("c")).filter("c.label is not null")
+    counted = labelled.groupBy(*[F.col(f"c.{f}").alias(f) for f in [*FEATURES, "label"]])
     counted = written(counted.agg(F.count("*").cast("double").alias("n")).coalesce(1), "candidate-counts")
     if counted.select("label").distinct().count() < 2:
         return None
@@ -153,8 +158,8 @@ def _overlap(a: Column, b: Column) -> Column:
 
 
 def _better(a: Column, b: Column) -> Column:
-    """A higher score, then an earlier start, then a later end."""
-    return F.struct(a["score"], -a["start"], a["end"]) > F.struct(b["score"], -b["start"], b["end"])
+    """An announced one, then a higher score, then an earlier start, then a later end."""
+    return F.struct(a["announced"], a["score"], -a["start"], a["end"]) > F.struct(b["announced"], b["score"], -b["start"], b["end"])
 
 
 def find_spans(documents: DataFrame, precision: float = 0.95, trees: int = 10, keep: Sequence[str] = ()) -> DataFrame:
@@ -164,7 +169,7 @@ def find_spans(documents: DataFrame, precision: float = 0.95, trees: int = 10, k
     count code points, ends are exclusive. Spans of one kind don't overlap and are
     in order; a secret overlaps no span of another kind. Null and empty texts have
     none. One row per input row, repeated ones included. ``precision`` is the share
-    of selected candidates that training examples must confirm. Columns named in
+    of secrets among the training examples that the trees select. Columns named in
     ``keep`` follow in one struct, ``kept``, so that no join has to bring them back.
     """
     text = F.coalesce("text", F.lit(""))
@@ -187,12 +192,11 @@ def find_spans(documents: DataFrame, precision: float = 0.95, trees: int = 10, k
     found = written(checked, "spans")
     chosen = _selector(found, precision, trees)
     spans = "array<struct<start:int,end:int>>"
-    if chosen is None:
-        return found.select("doc_id", *BASE_KINDS, F.array().cast(spans).alias("secret"), *names)
-    score, least = chosen
-    likely = F.transform("candidates", lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"), score(c).alias("score")))
+    score, least = chosen or (lambda c: F.lit(0.0), float("inf"))
+    likely = F.transform("candidates", lambda c: F.struct(
+        c["start"].alias("start"), c["end"].alias("end"), score(c).alias("score"), F.coalesce(c["label"] == 1, F.lit(False)).alias("announced")))
     base = F.concat(*BASE_KINDS)
-    kept = found.withColumn("likely", F.filter(likely, lambda c: c["score"] >= least)).withColumn(
+    kept = found.withColumn("likely", F.filter(likely, lambda c: c["announced"] | (c["score"] >= least))).withColumn(
         "likely", F.filter("likely", lambda c: ~F.exists(base, lambda b: _overlap(b, c)))
     )
     best = F.filter("likely", lambda c: ~F.exists("likely", lambda o: _overlap(o, c) & _better(o, c)))

@@ -50,3 +50,13 @@ def test_a_secret_is_found_without_its_announcement(spark):
     rows.append((99, f'left "{token[40]}" behind'))
     got = {x.doc_id: x.secret for x in personal_data.find_spans(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert all(len(got[i]) == 1 and got[i][0].end - got[i][0].start == 40 for i in range(40))
+
+
+def test_secrets_that_nothing_announces_do_not_hide_the_others(spark):
+    r = random.Random(6)
+    # Made-up keys and numbers.
+    keys = ["K7" + "".join(r.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=18)) for _ in range(60)]
+    rows = [(i, f"{'AWS_KEY_ID' if i % 5 == 0 else 'token'}={k} and {r.randint(10**15, 10**16 - 1)} here") for i, k in enumerate(keys)]
+    for some in (rows, [(i, t.split(" and ")[0]) for i, t in rows if i % 5]):
+        got = {x.doc_id: x.secret for x in personal_data.find_spans(spark.createDataFrame(some, "doc_id int, text string")).collect()}
+        assert all([text[s.start : s.end] for s in got[i]] == [keys[i]] for i, text in some)
