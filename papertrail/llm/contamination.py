@@ -3,7 +3,7 @@
 An item's words rarely fill more than a small part of a long document, so the
 MinHash signature of a whole document says nothing about it. Items are therefore
 put in classes by their number of shingles, and for each class every document is
-read as overlapping passages of a matching length. An item and a passage that
+read as overlapping passages of two to four times that length. An item and a passage that
 holds it then share a fair part of their shingles, and one of ``hashes`` minima
 agrees almost surely (a passage that holds 0.8 of an item is missed with a
 probability under 0.002, one that holds all of it with one under 0.0001).
@@ -25,7 +25,6 @@ from papertrail.llm import storage
 from papertrail.llm import words as W
 
 RESULT = "doc_id bigint, item_id bigint, n_shared bigint, n_item_shingles bigint, containment double"
-_STEP = 8
 
 
 def _multipliers(hashes: int) -> np.ndarray:
@@ -45,7 +44,7 @@ class ItemBlock:
         for i, (item, _) in enumerate(rows):
             own = W.distinct(runs[before[i] : before[i + 1]])
             if len(own):
-                classes.setdefault(max(0, int(np.ceil(np.log2(len(own) / _STEP)))), []).append(len(self.ids))
+                classes.setdefault(int(np.ceil(np.log2(len(own)))), []).append(len(self.ids))
                 self.ids.append(item)
                 self.sets.append(own)
         self.classes = {}
@@ -70,17 +69,15 @@ def _candidates(runs: np.ndarray, before: np.ndarray, items: ItemBlock, hashes:
         return found
     # Each text is filled up with its last shingle, so that its parts of every class are whole.
     top = max(items.classes)
-    part = _STEP << top
+    part = 1 << top
     parts = -(-count[has] // part)
     ends = np.cumsum(parts * part)
     place = np.arange(ends[-1]) + np.repeat(before[:-1][has] - ends + parts * part, parts * part)
     short = _short(runs)[np.minimum(place, np.repeat(before[1:][has] - 1, parts * part))]
-    owners = [np.repeat(has, parts << (top - level)) for level in range(top + 1)]
-    same = [np.flatnonzero(owner[1:] == owner[:-1]) for owner in owners]
+    owners = {level: np.repeat(has, parts << (top - level)) for level in items.classes}
+    same = {level: np.flatnonzero(owner[1:] == owner[:-1]) for level, owner in owners.items()}
     for j, factor in enumerate(_multipliers(hashes)):
         least = short * factor
-        for _ in range(_STEP.bit_length() - 1):
-            least = np.minimum(least[0::2], least[1::2])
         for level in range(top + 1):
             if level:
                 least = np.minimum(least[0::2], least[1::2])

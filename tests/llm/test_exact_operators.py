@@ -66,6 +66,13 @@ def test_benchmark_items_in_long_documents(spark, docs, none):
     assert contamination.find_items(docs, items.limit(0)).count() == 0
 
 
+def test_shortest_benchmark_items_in_longer_documents(spark):
+    words = [f"w{i}" for i in range(12000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i * 40 : i * 40 + 40])) for i in range(300)], "doc_id int, text string")
+    items = spark.createDataFrame([(i, " ".join(words[i * 40 + 17 : i * 40 + 22 + i % 3])) for i in range(300)], "item_id int, text string")
+    assert sorted((r.doc_id, r.item_id) for r in contamination.find_items(docs, items).collect()) == [(i, i) for i in range(300)]
+
+
 def test_repeated_passages(docs, none):
     seen, want = set(), {}
     for i, text in enumerate(TEXTS):
