@@ -263,13 +263,14 @@ class Decoder:
             yield part
 
 
-def transcode(documents: DataFrame, tokenizer: str) -> DataFrame:
+def transcode(documents: DataFrame, tokenizer: str, as_text: bool = False) -> DataFrame:
     """Encodes every text and decodes the result: ``doc_id, n_tokens, ids, decoded``.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.
     ``tokenizer`` is the path of a tokenizer file that the calling process can read;
     Spark hands it to the executors. ``ids`` holds decimal IDs with a blank between
-    them, ``decoded`` the token strings likewise. Null and empty texts, and those
+    them, ``decoded`` the token strings likewise, or with ``as_text`` the text that the
+    tokens stand for, with a blank after each word. Null and empty texts, and those
     of white space only, have no tokens and two empty strings. Repeated rows are
     encoded each.
     """
@@ -279,6 +280,10 @@ def transcode(documents: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = Transducer(SparkFiles.get(name))
         decoder = Decoder(transducer)
+
+        def decoded(ids: str) -> str:
+            return "".join(decoder.text(map(int, ids.split()))) if as_text else decoder.strings(ids)
+
         for batch in batches:
             for piece in W.pieces(batch, max_bytes=1 << 20):
                 ids = transducer.encode([t or "" for t in piece["text"].to_pylist()])
@@ -287,7 +292,7 @@ def transcode(documents: DataFrame, tokenizer: str) -> DataFrame:
                         piece["doc_id"],
                         pa.array([i.count(" ") + 1 if i else 0 for i in ids], pa.int64()),
                         pa.array(ids, pa.string()),
-                        pa.array([decoder.strings(i) for i in ids], pa.string()),
+                        pa.array([decoded(i) for i in ids], pa.string()),
                     ],
                     names=["doc_id", "n_tokens", "ids", "decoded"],
                 )

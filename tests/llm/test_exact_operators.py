@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from papertrail.llm import bpe, contamination, jaccard, page_text, personal_data, quality_rules, repeats, separators, token_files
 
 ROWS = "doc_id bigint, text string, kept string, n int"
@@ -114,6 +115,11 @@ def test_tokens_equal_the_library(docs, none):
     assert "".join(bpe.Decoder(transducer).text(ids)) == "grün 日本 🎉 "
 
 
+def test_the_last_stage_returns_text(spark):
+    docs = spark.createDataFrame([(1, "grün 日本\n🎉"), (2, None)], "doc_id bigint, text string")
+    assert {r.doc_id: r.decoded for r in corpus_pipeline.tokens(spark, docs, "").collect()} == {1: "grün 日本 🎉 ", 2: ""}
+
+
 def test_token_files_round_trip(spark, docs, none):
     library = Tokenizer.from_file(TOKENIZER)
     library.no_truncation()
