@@ -8,8 +8,8 @@ language under which its letters take the fewest bits on average.
 The counts come from all training texts. Letter sequences rarer than one in
 ``max_grams`` are left to the shorter ones, which bounds the model that is sent
 to the executors for any amount of text. The confidence and the limit beyond
-which a text counts as no known language are calibrated on at most
-``calibration_rows`` training texts.
+which a text counts as no known language are calibrated on up to
+``calibration_rows`` distinct training texts of each language, chosen by a hash.
 """
 
 import functools
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.llm import storage
@@ -149,7 +149,7 @@ class LanguageModels:
         return scaled / scaled.sum(axis=1, keepdims=True)
 
 
-def train(labelled: DataFrame, max_grams: int = 1 << 20, calibration_rows: int = 2000) -> LanguageModels | None:
+def train(labelled: DataFrame, max_grams: int = 1 << 20, calibration_rows: int = 500) -> LanguageModels | None:
     """Models of the languages in ``lang`` from the texts in ``text``; None if no row has both."""
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
 
@@ -189,7 +189,16 @@ def train(labelled: DataFrame, max_grams: int = 1 << 20, calibration_rows: int =
     table = np.zeros((len(keys), len(languages)))
     table[place, np.searchsorted(np.array(languages, dtype=object), lang)] = kept["n"].to_numpy()
     models = LanguageModels.fit(languages, keys, table)
-    return _calibrated(models, labelled.limit(calibration_rows).toArrow())
+    return _calibrated(models, _sample(labelled, calibration_rows).toArrow())
+
+
+def _sample(labelled: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` distinct texts of each language with the smallest hashes, wherever they are stored."""
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    first = hashed.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= rows)
+    last = first.groupBy("lang").agg(F.max("hash").alias("last"))
+    return hashed.join(F.broadcast(last), "lang").filter("hash <= last").groupBy("lang", "hash").agg(F.first("text").alias("text")).select("text", "lang")
 
 
 def _calibrated(models: LanguageModels, sample: pa.Table) -> LanguageModels:

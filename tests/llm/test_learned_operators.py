@@ -25,6 +25,13 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.train(spark.createDataFrame([], "text string, lang string")) is None
 
 
+def test_limits_do_not_depend_on_the_order_of_the_texts(spark):
+    r = random.Random(8)
+    rows = [(text(lang, r), lang) for lang in ("aa", "bb") for _ in range(40)]
+    first, second = (language_id.train(spark.createDataFrame(x, "text string, lang string"), calibration_rows=20) for x in (rows, rows[::-1]))
+    assert np.allclose(first.limits, second.limits) and (first.limits < -first.unseen).all()
+
+
 def test_probabilities_sum_to_one():
     keys = np.array([1, 2, (1 << 16) + 2, (2 << 16) + 1, (1 << 32) + (2 << 16) + 1], np.uint64)
     models = language_id.LanguageModels.fit(["x"], keys, np.array([[3.0], [1], [2], [1], [1]]))
