@@ -101,7 +101,7 @@ def mix_sources(
 
     ``size`` is a text's number of words, 0 for null; ``target`` is what
     :func:`source_targets` gives the document's source. A document is taken whole, up to
-    ``most`` times. Rows that repeat an ID are documents of their own. Runs over the same
+    ``most`` times, so a source may miss its target by half the size of its largest one. Rows that repeat an ID are documents of their own. Runs over the same
     rows with the same ``seed`` agree. No documents give no rows.
     """
     sized = written(documents.select("doc_id", "source", word_count("text").alias("size")), "sized")

@@ -9,7 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from papertrail.llm import bpe, contamination, jaccard, language_id, page_text, personal_data, quality_rules, repeats, token_files
+from papertrail.llm import (
+    bpe, contamination, jaccard, language_id, mixing, page_text, personal_data, quality_rules, repeats, resampling, spelling, token_files,
+)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +98,18 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = page_text.extract(spark.read.parquet(f"{tables_dir}/pages.parquet"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def group_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word, how many words are one edit away, and the form it most likely stands for."""
+    return spelling.group_variants(documents(spark, tables_dir))
+
+
+def mix_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes of every document."""
+    return mixing.mix_sources(documents(spark, tables_dir))
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents drawn for being most like the benchmark's texts, among all documents."""
+    return resampling.resample(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
