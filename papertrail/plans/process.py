@@ -240,6 +240,23 @@ def loaded_at(outcomes: DataFrame, stage: int) -> DataFrame:
     return outcomes.filter(F.col("failed_stage").isNull() | (F.col("failed_stage") > stage)).select("source_record_id")
 
 
+def _new_links(rows: DataFrame, links: DataFrame | None, keys: list[str]) -> DataFrame:
+    """``is_first`` only where the entry would make a link that is not stored yet."""
+    if links is None:
+        return rows
+    marked = rows.join(links.select(*keys, F.lit(True).alias("_linked")), keys, "left")
+    return marked.withColumn("is_first", F.col("is_first") & F.col("_linked").isNull()).drop("_linked")
+
+
+def _topic_id_links(known: dict) -> DataFrame | None:
+    """Stored paper-topic links under every source ID of their topic."""
+    links, maps = known.get("paper_topics"), known.get("taxonomy_mappings")
+    if links is None or maps is None:
+        return None
+    ids = maps.filter("level = 'topic'").select(F.col("source_record_id").alias("topic_id"), F.col("node_key").alias("topic_key"))
+    return links.select("source_record_id", "topic_key").join(ids, "topic_key")
+
+
 def process_works(
     works: DataFrame,
     run_id: str,
@@ -247,18 +264,26 @@ def process_works(
     state: dict | None = None,
     raw_ids: DataFrame | None = None,
     materialize=None,
+    stored: dict | None = None,
 ) -> ProcessResult:
     """Load parsed pending works into the core tables.
 
     ``works`` are parsed current works (``source_record_id, seq, first_seq, w, keys``).
     ``state`` holds the current core tables (missing ones count as empty).
     Returns the outcome per work and the next state of every touched table.
+    With ``stored`` the works are judged against those tables instead, and the
+    returned ones hold this batch's rows alone, for the caller to merge.
     """
     state = state or {}
+    known = state if stored is None else stored
     stamp = wall_time(run_ts)
     keep = materialize or (lambda df: df)
     auth, kw, tp = child_rows(works)
-    stored_kw = state.get("keywords")
+    # A link that is stored is never written again, so its rules are not tested.
+    auth = _new_links(auth, known.get("paper_authors"), ["source_record_id", "author_id"])
+    kw = _new_links(kw, known.get("paper_keywords"), ["source_record_id", "keyword_id"])
+    tp = _new_links(tp, _topic_id_links(known), ["source_record_id", "topic_id"])
+    stored_kw = known.get("keywords")
     if stored_kw is not None:
         stored_kw = stored_kw.select("keyword_id", "normalized_name")
     outcomes = keep(evaluate_stages(works, auth, kw, tp, stored_kw, materialize).withColumn(
@@ -303,7 +328,7 @@ def process_works(
     t5 = tp.join(loaded_at(outcomes, 5), "source_record_id").withColumn(
         "_order", F.struct("first_seq", "source_record_id", "position")
     )
-    resolved, nodes, maps = taxonomy.build_topic_hierarchy(t5, "_order", state.get("taxonomy_mappings"), materialize)
+    resolved, nodes, maps = taxonomy.build_topic_hierarchy(t5, "_order", known.get("taxonomy_mappings"), materialize)
     tax = taxonomy.taxonomy_tables(
         nodes, maps, stamp,
         {lvl: state.get(f"research_{lvl}s") for lvl in taxonomy.LEVELS} | {"mappings": state.get("taxonomy_mappings")},

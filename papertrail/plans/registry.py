@@ -94,9 +94,9 @@ def reconcile_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_answers(responses: DataFrame, key) -> DataFrame:
-    """Per request key, the latest agency and work answer by ``(fetched_at, response_id)``."""
-    p = R.parse_registry(responses).withColumn("_key", key(F.col("requested_doi"))).filter(F.col("_key").isNotNull())
+def latest_answers(responses: DataFrame) -> DataFrame:
+    """Per lookup DOI, the latest agency and work answer by ``(fetched_at, response_id)``."""
+    p = R.parse_registry(responses).filter(F.col("lookup_doi").isNotNull())
     row = F.struct(
         "response_id", "http_status", "parse_ok",
         F.lower(py_strip(F.col("r.message.agency.id"))).alias("agency"),
@@ -104,16 +104,12 @@ def latest_answers(responses: DataFrame, key) -> DataFrame:
     )
     order = F.struct("fetched_at", "response_id")
     is_a, is_w = F.col("kind") == "agency", F.col("kind") == "work"
-    return p.groupBy("_key").agg(
+    return p.groupBy("lookup_doi").agg(
         F.max_by(F.when(is_a, row), F.when(is_a, order)).alias("agency_row"),
         F.max_by(F.when(is_w, row), F.when(is_w, order)).alias("work_row"),
     )
 
 
-def trimmed_lower(c):
-    return F.lower(F.trim(c))
-
-
 def stage2_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Papers loaded by a processing run (their paper stage committed)."""
     from papertrail.plans.catalog import loaded_children
@@ -122,17 +118,18 @@ def stage2_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def followup_verdicts(
-    papers: DataFrame, responses: DataFrame, skip_agency_check: bool = False, key=trimmed_lower
+    papers: DataFrame, responses: DataFrame, skip_agency_check: bool = False, candidates: DataFrame | None = None
 ) -> DataFrame:
     """One verdict per candidate paper with a lookup DOI: ``matched``,
     ``conflict``, ``not_crossref``, ``not_found`` or ``error``.
 
     A fetched answer is compared with the most recent paper storing its DOI; a
     candidate that is not that paper (an older paper sharing the DOI, or a DOI
-    form no answer matches) gets no verdict.
+    form no answer matches) gets no verdict. ``candidates`` are those of the
+    ``papers`` to check, all if None.
     """
-    cands = papers.filter(non_empty(F.col("stored_doi")) & F.col("lookup_doi").isNotNull())
-    answers = latest_answers(responses, key).withColumnRenamed("_key", "lookup_doi")
+    cands = (papers if candidates is None else candidates).filter(non_empty(F.col("stored_doi")) & F.col("lookup_doi").isNotNull())
+    answers = latest_answers(responses)
     c = cands.join(answers, "lookup_doi", "left").withColumn(
         "outcome", RC.classify(F.col("agency_row"), F.col("work_row"), skip_agency_check, readable=True)
     )
@@ -186,7 +183,7 @@ def classify_registry_outcomes(spark: SparkSession, tables_dir: str, skip_agency
     from the latest landed answers for its lookup DOI."""
     cands = followup_candidates(spark, tables_dir).withColumn("lookup_doi", lookup_doi(F.col("stored_doi")))
     cands = cands.filter(F.col("lookup_doi").isNotNull())
-    answers = latest_answers(_responses(spark, tables_dir), lookup_doi).withColumnRenamed("_key", "lookup_doi")
+    answers = latest_answers(_responses(spark, tables_dir))
     return cands.join(answers, "lookup_doi", "left").select(
         "source_record_id", "lookup_doi", RC.classify(F.col("agency_row"), F.col("work_row"), skip_agency_check).alias("outcome")
     )
@@ -211,9 +208,7 @@ def merge_registry_mappings(spark: SparkSession, tables_dir: str, add_mapping: b
         v = v.filter(F.lit(False))
     v = v.join(papers.select("source_record_id", "seq"), "source_record_id")
     m = v.groupBy("lookup_doi").agg(F.max_by("source_record_id", F.struct("seq", "source_record_id")).alias("source_record_id"))
-    answers = latest_answers(responses, trimmed_lower).select(
-        F.col("_key").alias("lookup_doi"), F.col("work_row.url").alias("_url")
-    )
+    answers = latest_answers(responses).select("lookup_doi", F.col("work_row.url").alias("_url"))
     return m.join(answers, "lookup_doi", "left").select(
         "lookup_doi", "source_record_id", record_url(F.col("_url"), F.col("lookup_doi")).alias("record_url")
     )
