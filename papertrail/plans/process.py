@@ -328,7 +328,7 @@ def process_works(
     t5 = tp.join(loaded_at(outcomes, 5), "source_record_id").withColumn(
         "_order", F.struct("first_seq", "source_record_id", "position")
     )
-    resolved, nodes, maps = taxonomy.build_topic_hierarchy(t5, "_order", known.get("taxonomy_mappings"), materialize)
+    resolved, nodes, maps = taxonomy.build_topic_hierarchy(t5, "_order", known.get("taxonomy_mappings"), materialize, known)
     tax = taxonomy.taxonomy_tables(
         nodes, maps, stamp,
         {lvl: state.get(f"research_{lvl}s") for lvl in taxonomy.LEVELS} | {"mappings": state.get("taxonomy_mappings")},
