@@ -135,16 +135,19 @@ def check_row_constraints(papers: DataFrame, authorships: DataFrame, keywords: D
     return p.unionByName(a).unionByName(k).unionByName(j)
 
 
-def check_unique_keys(keywords: DataFrame, authorships: DataFrame) -> DataFrame:
-    """Rows that lose on a unique key: the earliest row wins and is not reported.
+def check_unique_keys(keywords: DataFrame, authorships: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows that lose on a unique key, one for each key that they lose on.
 
-    Keywords collide on ``normalized_name`` (a different ID than the winner's
-    loses); paper-author pairs on ``(work, author)``. NULL keys count as equal,
-    so they are grouped under one sentinel.
+    Keywords collide on ``normalized_name``: the ID ``held`` under it (``keyword_id,
+    normalized_name``) wins, else the first in batch order (``first_seq``, then
+    position). Of the rows of a (work, author) pair the first wins. NULL keys count
+    as equal, so they are grouped under one sentinel.
     """
     nn = F.coalesce(F.col("normalized_name"), F.lit("\u0000null"))
     kw = keywords.withColumn("_k", nn)
-    winners = kw.groupBy("_k").agg(F.min_by("keyword_id", F.struct("seq", "position")).alias("_winner"))
+    first = kw.groupBy("_k").agg(F.min_by("keyword_id", F.struct("first_seq", "position")).alias("_first"))
+    stored = held.select(F.col("normalized_name").alias("_k"), F.col("keyword_id").alias("_held"))
+    winners = first.join(stored, "_k", "left").select("_k", F.coalesce("_held", "_first").alias("_winner"))
     kw_losers = (
         kw.join(winners, "_k")
         .filter(F.col("keyword_id") != F.col("_winner"))
@@ -153,7 +156,7 @@ def check_unique_keys(keywords: DataFrame, authorships: DataFrame) -> DataFrame:
             F.col("normalized_name").alias("key_value"),
             F.col("keyword_id").alias("record_id"),
         )
-        .dropDuplicates(["table_name", "record_id"])
+        .distinct()
     )
     first = Window.partitionBy("source_record_id", "author_id").orderBy("author_order")
     pa_losers = (

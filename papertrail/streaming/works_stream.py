@@ -2,10 +2,12 @@
 raw works table and processed into the core tables.
 
 The file stream keeps its progress in a checkpoint, so a stopped job restarts
-with the files it has not taken yet. Batch ``n`` reads the state written by the
-last committed batch and writes its own state folder; replaying batch ``n``
-rewrites that folder from the same inputs, so a replay is harmless. Page IDs
-already taken are kept in the state, so a page delivered again is ignored.
+with the files it has not taken yet. Batch ``n`` continues from the tables of the
+last committed batch and writes only the buckets it changes, to its own folder;
+replaying it writes them again from the same inputs, so a replay is harmless. Page
+IDs already taken are kept, so a page delivered again is ignored. When all files
+are taken, decisions that a late page or a newer payload overturned are made anew,
+so the tables don't depend on how the pages were split or in which order they came.
 """
 
 import datetime as dt
@@ -13,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papertrail.plans.increments import settle, take_in_pages
 from papertrail.plans.scratch import run_folder
-from papertrail.plans.warehouse_jobs import State, load_works
+from papertrail.plans.store import Store
 
 PAGE_SCHEMA = (
     "page_id bigint, scope_type string, scope_value string, page_no int, per_page int, cursor_in string, "
@@ -48,18 +51,20 @@ def _mark_committed(spark: SparkSession, folder: str, batch_id: int) -> None:
     fs.mkdirs(p)
 
 
+def latest_store(spark: SparkSession, folder: str, before: int | None = None) -> Store | None:
+    """The tables after the last committed batch (``before`` a given one), settled if they have been."""
+    done = [b for b in committed_batches(spark, folder) if before is None or b < before]
+    if not done:
+        return None
+    settled = Store(spark, f"{folder}/settled/{done[-1]}")
+    return settled if settled.places else Store(spark, f"{folder}/batches/{done[-1]}")
+
+
 def process_batch(spark: SparkSession, folder: str, pages: DataFrame, batch_id: int, run_ts=None) -> None:
-    """Merge and process one arrival batch on top of the last committed state."""
-    done = [b for b in committed_batches(spark, folder) if b < batch_id]
-    prev = State(spark, f"{folder}/batches/{done[-1]}") if done else None
-    new = pages.dropDuplicates(["page_id"])
-    seen = prev.read("seen_pages") if prev is not None else None
-    if seen is not None:
-        new = new.join(seen, "page_id", "left_anti")
-    out = State(spark, f"{folder}/batches/{batch_id}")
-    load_works(spark, new, out, f"stream-{batch_id}", run_ts, prev=prev)
-    ids = new.select("page_id")
-    out.write("seen_pages", ids if seen is None else seen.unionByName(ids).distinct())
+    """Merge and process one arrival batch on top of the last committed tables."""
+    store = Store(spark, f"{folder}/batches/{batch_id}", latest_store(spark, folder, batch_id))
+    take_in_pages(store, pages, f"stream-{batch_id}", run_ts)
+    store.commit()
     _mark_committed(spark, folder, batch_id)
 
 
@@ -83,12 +88,19 @@ def run_stream(
         .start()
     )
     q.awaitTermination()
+    done = committed_batches(spark, folder)
+    if len(done) > 1:
+        store = Store(spark, f"{folder}/settled/{done[-1]}", latest_store(spark, folder))
+        if settle(store, f"settle-{done[-1]}", run_ts):
+            store.commit()
 
 
 def stream_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per work of the last committed batch: its processing status and how often it was seen."""
-    done = committed_batches(spark, folder)
-    raw = State(spark, f"{folder}/batches/{done[-1]}").read("raw_work")
+    store = latest_store(spark, folder)
+    raw = store and store.read("raw_work")
+    if raw is None:
+        return spark.createDataFrame([], "source_record_id string, processed_status string, times_seen bigint")
     return raw.select(
         F.col("record_id").alias("source_record_id"), "processed_status", F.col("sightings").alias("times_seen")
     )

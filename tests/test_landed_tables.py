@@ -72,7 +72,7 @@ QUERIES = {
     "record_audit_log": (catalog.record_audit_log, "source_entity source_record_id log_level message error_detail", "source_record_id"),
     "raw_backlog": (raw.raw_backlog, "entity processed_status rows oldest_fetched_at", "entity processed_status"),
     "check_row_constraints": (catalog.check_row_constraints, "table_name record_key rules", "table_name record_key"),
-    "check_unique_keys": (catalog.check_unique_keys, "table_name key_value record_id", "table_name record_id"),
+    "check_unique_keys": (catalog.check_unique_keys, "table_name key_value record_id", "table_name key_value record_id"),
     "check_references": (catalog.check_references, "child_table fk_column child_key missing_value", "child_table fk_column child_key"),
     "next_crawl_windows": (crawl.next_crawl_windows, "scope_value mode request_from request_to saved_last_to cursor", "scope_value"),
     "advance_watermarks": (crawl.advance_watermarks, "scope_value last_started_at last_success_at last_cursor last_from_updated_date last_to_updated_date last_processed_record_id", "scope_value"),

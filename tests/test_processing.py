@@ -185,3 +185,39 @@ def test_a_failing_work_takes_no_keyword_names(spark, landing):
     ]
     kws = rows(catalog.merge_keywords(spark, lp.root), "keyword_id", "normalized_name")
     assert kws == [("k0", "trees"), ("k6", "graphs")]
+
+
+def named(wid, *keywords):
+    return work(wid, keywords=[{"id": f"https://ids.example.org/keywords/{k}", "display_name": n, "score": 0.5} for k, n in keywords])
+
+
+def test_late_pages_and_given_up_names_reopen_decisions(spark, landing, tmp_path):
+    """W2 takes a name before the late page of W1 arrives; W3 waits for a name that W4 gives up."""
+    lp = landing.pages([
+        (1, "x", at(1), 200, page_body([named("W1", ("k1", "Trees"))])),
+        (2, "x", at(2), 200, page_body([named("W2", ("k2", "trees ")), named("W4", ("k4", "owls"))])),
+        (3, "x", at(3), 200, page_body([named("W3", ("k3", "Owls"))])),
+        (4, "x", at(4), 200, page_body([named("W4", ("k4", "hawks"))])),
+    ]).empty_rest()
+    pages = spark.read.parquet(f"{lp.root}/work_pages.parquet")
+    once = rows(catalog.process_works(spark, lp.root), "source_record_id", "processed_status")
+    src, folder = tmp_path / "arrivals", str(tmp_path / "late-state")
+    for batch in ("page_id in (2, 3)", "page_id in (1, 4)"):
+        pages.filter(batch).coalesce(1).write.parquet(str(src / "work_pages.parquet"), mode="append")
+        works_stream.run_stream(spark, str(src), folder)
+    assert rows(works_stream.stream_state(spark, folder), "source_record_id", "processed_status") == once
+    assert once == [("W1", "processed"), ("W2", "failed"), ("W3", "processed"), ("W4", "processed")]
+    keywords = works_stream.latest_store(spark, folder).read("keywords")
+    assert rows(keywords, "keyword_id", "keyword_name") == [("k1", "Trees"), ("k3", "Owls"), ("k4", "hawks")]
+
+
+def test_an_id_loses_once_for_each_name(spark, landing):
+    """k9 loses on "trees", which W1 loaded, and on "owls", which no work loads but k5 had first."""
+    lp = landing.pages([
+        (1, "x", at(0), 200, page_body([named("W0", ("k5", "owls"), ("k6", "Owls")), named("W1", ("k7", "trees"))])),
+        (2, "x", at(1), 200, page_body([named("W2", ("k9", "Trees"), ("k9", "OWLS"))])),
+    ]).empty_rest()
+    got = catalog.check_unique_keys(spark, lp.root)
+    assert rows(got, "table_name", "key_value", "record_id") == [
+        ("keywords", "owls", "k6"), ("keywords", "owls", "k9"), ("keywords", "trees", "k9"),
+    ]
