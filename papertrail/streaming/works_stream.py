@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from papertrail.plans.increments import settle, take_in_pages
 from papertrail.plans.scratch import run_folder
-from papertrail.plans.store import Store
+from papertrail.plans.store import Store, buckets_for
 
 PAGE_SCHEMA = (
     "page_id bigint, scope_type string, scope_value string, page_no int, per_page int, cursor_in string, "
@@ -62,7 +62,7 @@ def latest_store(spark: SparkSession, folder: str, before: int | None = None) ->
 
 def process_batch(spark: SparkSession, folder: str, pages: DataFrame, batch_id: int, run_ts=None) -> None:
     """Merge and process one arrival batch on top of the last committed tables."""
-    store = Store(spark, f"{folder}/batches/{batch_id}", latest_store(spark, folder, batch_id))
+    store = Store(spark, f"{folder}/batches/{batch_id}", latest_store(spark, folder, batch_id), buckets=buckets_for(pages))
     take_in_pages(store, pages, f"stream-{batch_id}", run_ts)
     store.commit()
     _mark_committed(spark, folder, batch_id)
