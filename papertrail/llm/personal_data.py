@@ -18,7 +18,9 @@ Regular expressions use possessive loops and start only where a run of character
 starts, so a text of any length takes time in proportion to it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from operator import add, or_
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -44,23 +46,72 @@ _ANNOUNCED = r'(?i)(?:token|secret|password|passwd|api.?key|credential)\W{0,6}$'
 # Where letters, digits and cases mix inside a word.
 _MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]"
 FEATURES = ["length", "digits", "letters", "variety", "hex", "quoted", "assigned"]
-_SPAN = "array<struct<start:int,end:int,match:string>>"
+_RUN = r"^[A-Za-z0-9_+/-]{12,}$"
+_SPAN = "struct<start:int,end:int>"
+_CANDIDATE = "struct<start:int,end:int,match:string,before:string>"
+_BLOCK = 64
+_PIECE = 4096
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """Start, end (in code points) and text of every match."""
-    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _listed_in_order(items: Column, measure: Callable, merge: Callable, entry: Callable, kind: str) -> Column:
+    """What ``entry`` makes of each item and of the merged measures of all items before it, without nulls.
+
+    A fold copies its state at every step. Items are therefore taken in blocks: what
+    lies before a block comes from the blocks' totals, so that no state grows long.
+    """
+
+    def step(state: Column, item: Column) -> Column:
+        new = entry(state["at"], item).cast(kind)
+        listed = _bound(new, lambda e: F.when(e.isNull(), state["listed"]).otherwise(F.concat(state["listed"], F.array(e))))
+        return F.struct(merge(state["at"], measure(item)).alias("at"), listed.alias("listed"))
 
-    def add(state: Column, found: Column) -> Column:
-        start = state["at"] + found["gap"]
-        end = start + F.char_length(found["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), found["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda at, item: merge(at, measure(item)))
 
-    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(F.array().cast(_SPAN))
+    def listed(blocks: Column, totals: Column) -> Column:
+        def one(block: Column, i: Column) -> Column:
+            at = F.aggregate(F.slice(totals, F.lit(1), i), F.lit(0), merge)
+            return F.aggregate(block, F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("listed")), step, lambda s: s["listed"])
+
+        return F.flatten(F.transform(blocks, one))
+
+    def in_blocks(items: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor(F.size(items) / _BLOCK).cast("int"))
+        return F.transform(places, lambda i: F.slice(items, i * _BLOCK + 1, F.lit(_BLOCK)))
+
+    return _bound(_bound(items, in_blocks), lambda blocks: _bound(F.transform(blocks, total), lambda totals: listed(blocks, totals)))
+
+
+def _located(text: Column, pattern: str, wanted: Callable[[Column], Column], described: bool = False) -> Column:
+    """Start and end (in code points) of every match that is ``wanted``; if ``described``, with its text and what stands before it."""
+    gaps = F.split(text, pattern, -1)
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def entry(at: Column, found: Column) -> Column:
+        start = at + F.char_length(found["gap"])
+        more = [found["match"].alias("match"), found["before"].alias("before")] if described else []
+        return F.when(wanted(found["match"]), F.struct(start.alias("start"), (start + F.char_length(found["match"])).alias("end"), *more))
+
+    def with_context(pairs: Column) -> Column:
+        def one(pair: Column, i: Column) -> Column:
+            # Two matches and the gaps around them are longer than any word that announces a third.
+            earlier = [F.get(pairs, i - 2)["gap"], F.get(pairs, i - 2)["match"], F.get(pairs, i - 1)["gap"], F.get(pairs, i - 1)["match"]]
+            before = F.concat_ws("", *[F.right(t, F.lit(24)) for t in [*earlier, pair["gap"]]])
+            return F.struct(pair["match"].alias("match"), pair["gap"].alias("gap"), F.right(before, F.lit(24)).alias("before"))
+
+        return F.transform(pairs, one)
+
+    # There is one gap more than matches: the rest of the text.
+    pairs = F.filter(F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("match"), g.alias("gap"))), lambda p: p["match"].isNotNull())
+    return _listed_in_order(
+        _bound(pairs, with_context) if described else pairs,
+        lambda p: F.char_length(p["gap"]) + F.char_length(p["match"]), add, entry, _CANDIDATE if described else _SPAN,
+    )
 
 
 def _digits(text: Column) -> Column:
@@ -87,19 +138,13 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _checked(kind: str) -> Column:
-    """The places of the matches in column ``kind`` that pass its check."""
-    return F.transform(F.filter(kind, lambda s: _valid(kind, s["match"])), lambda s: F.struct(s["start"], s["end"]))
-
-
-def _described(text: Column, span: Column) -> Column:
+def _described(span: Column) -> Column:
     """A candidate with its features, each of a few whole values, and its weak label, null if unknown."""
-    match, size = span["match"], span["end"] - span["start"]
+    match, before, size = span["match"], span["before"], span["end"] - span["start"]
 
     def share(others: str) -> Column:
         return F.floor(10 * F.length(F.regexp_replace(match, others, "")) / size)
 
-    before = F.substring(text, F.greatest(F.lit(1), span["start"] - 23), F.least(span["start"], F.lit(24)))
     values = {
         "length": F.least(size, F.lit(64)) / 4,
         "digits": share("[^0-9]"),
@@ -173,21 +218,25 @@ def find_spans(documents: DataFrame, precision: float = 0.95, trees: int = 10, k
     ``keep`` follow in one struct, ``kept``, so that no join has to bring them back.
     """
     text = F.coalesce("text", F.lit(""))
-    none = F.array().cast(_SPAN)
+
+    def none(kind: str) -> Column:
+        return F.array().cast(f"array<{kind}>")
+
     needs = {"email": text.contains("@"), "phone": text.contains("+")}
     digit = text.rlike("[0-9]")
     extra = [F.struct(*keep).alias("kept")] if keep else []
     names = ["kept"] if keep else []
+    # A quoted value that is one run of characters is a match of the first generator already.
+    proposed = [lambda m: m.rlike("[0-9]"), lambda m: m.rlike("[0-9]") & ~m.rlike(_RUN)]
     raw = documents.select("doc_id", text.alias("text"), digit.alias("digit"), *extra).select(
-        "doc_id", "text", *names,
-        *[F.when(needs.get(k, F.col("digit")), _located(F.col("text"), p)).otherwise(none).alias(k) for k, p in PATTERNS.items()],
-        *[F.when(F.col("digit"), F.filter(_located(F.col("text"), p), lambda s: s["match"].rlike("[0-9]"))).otherwise(none).alias(f"g{i}")
-          for i, p in enumerate(_GENERATORS)],
+        "doc_id", *names,
+        *[F.when(needs.get(k, F.col("digit")), _located(F.col("text"), p, partial(_valid, k))).otherwise(none(_SPAN)).alias(k) for k, p in PATTERNS.items()],
+        *[F.when(F.col("digit"), _located(F.col("text"), p, w, described=True)).otherwise(none(_CANDIDATE)).alias(f"g{i}")
+          for i, (p, w) in enumerate(zip(_GENERATORS, proposed, strict=True))],
     )
     checked = raw.select(
-        "doc_id", *names,
-        *[_checked(k).alias(k) for k in PATTERNS],
-        F.transform(F.array_distinct(F.concat("g0", "g1")), lambda s: _described(F.col("text"), s)).alias("candidates"),
+        "doc_id", *names, *PATTERNS,
+        F.transform(F.concat("g0", "g1"), _described).alias("candidates"),
     )
     found = written(checked, "spans")
     chosen = _selector(found, precision, trees)
@@ -195,9 +244,8 @@ def find_spans(documents: DataFrame, precision: float = 0.95, trees: int = 10, k
     score, least = chosen or (lambda c: F.lit(0.0), float("inf"))
     likely = F.transform("candidates", lambda c: F.struct(
         c["start"].alias("start"), c["end"].alias("end"), score(c).alias("score"), F.coalesce(c["label"] == 1, F.lit(False)).alias("announced")))
-    base = F.concat(*BASE_KINDS)
     kept = found.withColumn("likely", F.filter(likely, lambda c: c["announced"] | (c["score"] >= least))).withColumn(
-        "likely", F.filter("likely", lambda c: ~F.exists(base, lambda b: _overlap(b, c)))
+        "likely", F.filter("likely", lambda c: ~reduce(or_, [F.exists(k, lambda b: _overlap(b, c)) for k in BASE_KINDS]))
     )
     best = F.filter("likely", lambda c: ~F.exists("likely", lambda o: _overlap(o, c) & _better(o, c)))
     secret = F.array_sort(F.transform(best, lambda c: F.struct(c["start"].alias("start"), c["end"].alias("end"))))
@@ -213,17 +261,20 @@ def redact(text: Column, spans: dict[str, Column]) -> Column:
 
     named = F.array_sort(F.concat(*map(labelled, spans)))
 
-    def add(state: Column, span: Column) -> Column:
-        end, new = -span["end"], span["start"] >= state["at"]
-        part = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.greatest(state["at"], end).alias("at"),
-            F.when(new, F.concat(state["parts"], F.array(part))).otherwise(state["parts"]).alias("parts"),
-        )
+    def redacted(pieces: Column) -> Column:
+        """The text from its pieces of equal length, so that no cut has to count from the text's start."""
+
+        def part(a: Column, b: Column) -> Column:
+            first = F.floor(a / _PIECE).cast("int")
+            last = F.floor((b - 1) / _PIECE).cast("int")
+            return F.substring(F.array_join(F.slice(pieces, first + 1, F.greatest(last - first + 1, F.lit(0))), ""), a - first * _PIECE + 1, b - a)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        def entry(at: Column, span: Column) -> Column:
+            return F.when(span["start"] >= at, F.concat(part(at, span["start"]), F.lit("["), span["kind"], F.lit("]")))
 
-    def rest(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.char_length(text)))
+        parts = _listed_in_order(named, lambda s: -s["end"], lambda a, b: F.greatest(a, b), entry, "string")
+        end = F.aggregate(named, F.lit(0), lambda at, s: F.greatest(at, -s["end"]))
+        return F.concat(F.array_join(parts, ""), _bound(end, lambda at: part(at, F.greatest(at, F.char_length(text)))))
 
-    return F.when(F.size(named) > 0, F.aggregate(named, start, add, rest)).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    return F.when(F.size(named) > 0, _bound(pieces, redacted)).otherwise(text)
