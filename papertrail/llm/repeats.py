@@ -139,7 +139,7 @@ class Shard:
 
 
 def _passages(texts: DataFrame, length: int) -> DataFrame:
-    """``anchor, doc_id, start, passage``: all strings of ``length`` bytes around every anchor."""
+    """``anchor, doc_id, version, start, passage``: all strings of ``length`` bytes around every anchor."""
     size = 2 * length // 5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,11 +154,11 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
                 place = np.arange(ends[-1]) + np.repeat(start - ends[:-1], end - start)
                 passage = pa.BinaryArray.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[place])])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), piece["doc_id"].take(pa.array(doc)), pa.array(start - offsets[doc]), passage],
-                    names=["anchor", "doc_id", "start", "passage"],
+                    [pa.array(hashes.view(np.int64)), piece["doc_id"].take(pa.array(doc)), piece["version"].take(pa.array(doc)), pa.array(start - offsets[doc]), passage],
+                    names=["anchor", "doc_id", "version", "start", "passage"],
                 )
 
-    return texts.mapInArrow(run, "anchor bigint, doc_id bigint, start bigint, passage binary")
+    return texts.mapInArrow(run, "anchor bigint, doc_id bigint, version bigint, start bigint, passage binary")
 
 
 def _anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -174,7 +174,7 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _repeated(passages: DataFrame, length: int) -> DataFrame:
-    """``doc_id, start, end`` of bytes in strings that an earlier document has."""
+    """``doc_id, version, start, end`` of bytes in strings that an earlier document has."""
     width = 2 * length - 2 * length // 5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,11 +191,12 @@ def _repeated(passages: DataFrame, length: int) -> DataFrame:
                 has = end >= begin
                 start = part["start"].to_numpy(zero_copy_only=False)[has]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc[has]), pa.array(start + begin[has]), pa.array(start + end[has] + length)], names=["doc_id", "start", "end"]
+                    [pa.array(doc[has]), part["version"].filter(pa.array(has)), pa.array(start + begin[has]), pa.array(start + end[has] + length)],
+                    names=["doc_id", "version", "start", "end"],
                 )
 
     ordered = passages.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    return ordered.mapInArrow(run, "doc_id bigint, start bigint, end bigint")
+    return ordered.mapInArrow(run, "doc_id bigint, version bigint, start bigint, end bigint")
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -205,25 +206,29 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     occurs in a document with a smaller ``doc_id``, judged on the whole input.
     ``kept`` holds the other bytes, joined. ``documents`` has ``doc_id`` and ``text``;
     other columns are ignored. Null texts count as empty. Rows that repeat an ID
-    don't count as earlier than one another; rows without ID are left as they are
+    don't count as earlier than one another, and each keeps what its own text has
+    alone; rows without ID are left as they are
     and remove nothing.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    digest = texts.filter("doc_id is not null").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    # Tells apart the texts of rows that repeat an ID.
+    texts = texts.withColumn("version", F.xxhash64("text"))
+    row = ["doc_id", "version"]
+    digest = texts.filter("doc_id is not null").select(*row, F.unhex(F.sha2("text", 256)).alias("digest"))
     first = digest.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    copies = written(digest.join(small(written(first, "copied-texts")), "digest").filter("doc_id > first").select("doc_id").distinct(), "copies")
-    single = texts.filter("doc_id is not null").join(small(copies), "doc_id", "left_anti")
+    copies = written(digest.join(small(written(first, "copied-texts")), "digest").filter("doc_id > first").select(*row).distinct(), "copies")
+    single = texts.filter("doc_id is not null").join(small(copies), row, "left_anti")
 
     shared = _anchors(single, length).groupBy("anchor").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
     shared = written(shared.filter("lo < hi").select("anchor"), "shared-anchors")
     found = _repeated(_passages(single, length).join(small(shared, rows=5_000_000), "anchor"), length)
 
-    before = Window.partitionBy("doc_id").orderBy("start", "end")
+    before = Window.partitionBy(*row).orderBy("start", "end")
     opens = F.col("start") > F.coalesce(F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     spans = written(found, "repeats").withColumn("opens", opens.cast("int")).withColumn("span", F.sum("opens").over(before))
-    spans = spans.groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    spans = written(spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
-    marks = spans.unionByName(copies.select("doc_id", F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.lit(2**62).alias("end"))).alias("spans")))
+    spans = spans.groupBy(*row, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    spans = written(spans.groupBy(*row).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
+    marks = spans.unionByName(copies.select(*row, F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.lit(2**62).alias("end"))).alias("spans")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,6 +247,6 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                     [pa.array([r[i] for r in out], kinds[i]) for i in range(5)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
                 )
 
-    return texts.join(small(marks), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    return texts.join(small(marks), row, "left").select("doc_id", "text", "spans").mapInArrow(
         run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
