@@ -11,7 +11,8 @@ Headings are weighed with the element around them, and so is all running text of
 ``article`` and ``main`` elements: a heading that every recipe has stays with it.
 Elements whose tag or name says that they are menus, notices, comments and the like
 have no importance, unless they hold nearly all text of their pages. What they say
-doesn't reach into an ``article`` or ``main`` element inside them.
+doesn't reach into an ``article`` or ``main`` element inside them, but for readers'
+comments, which are often articles themselves.
 """
 
 import hashlib
@@ -36,6 +37,17 @@ _FRAME_WORDS = {
     "consent", "disqus", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
     "popup", "promo", "related", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# What may stand beside them in a name such as share-buttons or related-posts. Inside an
+# article, a name with any other word, such as share-price, is taken for one of its parts.
+_FRAME_PARTS = {
+    "area", "articles", "author", "bar", "block", "body", "bottom", "box", "button", "buttons", "card", "container", "content", "form", "icons",
+    "inline", "inner", "item", "items", "left", "link", "links", "list", "media", "page", "post", "posts", "right", "section", "slot", "stories",
+    "text", "title", "tools", "top", "unit", "wrap", "wrapper",
+}
+# Readers' comments are often articles themselves, or hold some.
+_COMMENTS = {"comment", "comments", "commentlist", "disqus"}
+# Names that only say whether a page has comments.
+_COMMENTS_STATE = {"closed", "disabled", "enabled", "has", "no", "off", "on", "open", "with", "without"}
 _MAIN = {"article", "main"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "th", "dt", "caption", "legend", "summary"}
 # Parts of running text.
@@ -72,6 +84,7 @@ class Element:
     # The element that marks this one as part of the frame, and whether it could be a mere wrapper.
     frame: "Element | None" = None
     doubtful: bool = False
+    comments: bool = False
     holds_text: bool = False
     content: int = 0
     chars: int = 0
@@ -110,10 +123,10 @@ class PageBlocks(HTMLParser):
         if tag in _HEADINGS:
             return around
         by_tag = tag in _FRAME or (tag == "header" and not around.main)
-        by_name = tag not in ("html", "body") and tag not in _MAIN and any(
-            # Inside an article, IDs are often made from its headings, such as related-work.
-            words <= _FRAME_WORDS if k == "id" and around.main else words & _FRAME_WORDS
-            for k, v in attrs if k in ("class", "id", "role") and (words := _words(v or ""))
+        names = [w for k, v in attrs if k in ("class", "id", "role") for n in (v or "").split() if (w := _words(n))]
+        comments = any(w & _COMMENTS and not w & _COMMENTS_STATE for w in names)
+        by_name = tag not in ("html", "body") and any(
+            comments if tag in _MAIN else w & _FRAME_WORDS and (not around.main or w <= _FRAME_WORDS | _FRAME_PARTS) for w in names
         )
         if around.main and tag in _TEXT and not by_name:
             return around
@@ -121,9 +134,9 @@ class PageBlocks(HTMLParser):
         place = _hash(f"{around.place}/{tag}.{'.'.join(sorted(kind.split()))}.{by_name}")
         if place not in self.elements:
             new = self.elements[place] = Element(place, around, around.main or tag in _MAIN)
-            new.frame = None if tag in _MAIN else around.frame
+            new.frame = None if tag in _MAIN and not (around.frame and around.frame.comments) else around.frame
             if (by_tag or by_name) and (new.frame is None or new.frame.doubtful):
-                new.frame, new.doubtful = new, not by_tag or tag == "form"
+                new.frame, new.doubtful, new.comments = new, not by_tag or tag == "form", comments
         return self.elements[place]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -212,3 +213,48 @@ def test_hashes_do_not_depend_on_the_place():
     a, _ = words.text_shingles(pa.array(["a b c d e f"]))
     b, before = words.text_shingles(pa.array(["zz", None, "q A  b\tc d e f"]))
     assert (a == b[before[2] + 1 :]).all() and hashlib.sha256(a.tobytes()).digest()
+
+
+def test_base_kinds_equal_python_patterns(spark):
+    # Made-up runs of what addresses and numbers are made of.
+    r = random.Random(12)
+    parts = ["a.b@c.de", "+1 (743) 555-3824", "10.0.0.1", "4111 1111 1111 1111", "300.1.1.1", "12", "-", " ", "x", "é", "@", ".", "+"]
+    texts = ["".join(r.choices(parts, k=r.randint(1, 400))) for _ in range(60)]
+
+    def luhn(d):
+        return sum(int(c) if i % 2 == 0 else int(c) * 2 - 9 * (c > "4") for i, c in enumerate(reversed(d))) % 10 == 0
+
+    patterns = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for row in personal_data.find_spans(docs).collect():
+        for kind, (pattern, valid) in patterns.items():
+            want = [m.span() for m in re.finditer(pattern, texts[row.doc_id]) if valid(m.group())]
+            assert [(s.start, s.end) for s in row[kind]] == want
+
+
+def test_redaction_of_many_spans_in_a_long_text(spark):
+    df = spark.createDataFrame([("é 1.2.3.4 b " * 3000,), ("none",)], "text string")
+    places = F.transform(F.sequence(F.lit(0), F.lit(2999)), lambda i: F.struct((i * 12 + 2).alias("start"), (i * 12 + 9).alias("end")))
+    spans = F.when(F.length("text") > 4, places).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
+    got = df.select(personal_data.redact(F.col("text"), {"ip": spans}).alias("text")).collect()
+    assert [r.text for r in got] == ["é [IP] b " * 3000, "none"]
+
+
+def test_rows_that_repeat_an_id_keep_their_own_text(spark):
+    a, b = ("".join(random.Random(i).choices("abcdefgh ", k=120)) for i in (1, 2))
+    rows = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b + "!")], "doc_id bigint, text string")
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in repeats.remove_repeats(rows).collect()) == [(1, a), (2, ""), (2, b), (3, "!")]
+
+
+def test_comments_go_and_parts_of_articles_stay(spark):
+    page = (
+        "<article class='post comments-open'><h1>Dish {0}</h1><div class='share-price'>{0} euros</div><section class='social-history'><p>Since {0}</p></section>"
+        "<div class='share-buttons'>Send</div></article><ol class='comment-list'><li><article class='comment-body'><p>Nice {0}</p></article></li></ol>"
+        "<article class='comment'>Good {0}</article>"
+    )
+    assert page_texts(spark, [page.format(i) for i in range(3)]) == [f"Dish {i}\n{i} euros\nSince {i}" for i in range(3)]
