@@ -60,35 +60,50 @@ class ItemBlock:
             self.classes[level] = tables
 
 
+def _halves(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two places that each pair of neighbours has, for texts with ``count`` values each; an odd last value is its own pair."""
+    pairs = (count + 1) // 2
+    first = np.repeat(np.cumsum(count) - count, pairs)
+    left = first + 2 * (np.arange(len(first)) - np.repeat(np.cumsum(pairs) - pairs, pairs))
+    return left, np.minimum(left + 1, np.repeat(np.cumsum(count) - 1, pairs))
+
+
 def _candidates(runs: np.ndarray, before: np.ndarray, items: ItemBlock, hashes: int) -> set[tuple[int, int]]:
-    """Pairs of a text's place and an item's place of which one minimum agrees."""
+    """Pairs of a text's place and an item's place of which one minimum agrees.
+
+    A text has one minimum for each ``2 ** level`` of its shingles, so that the higher
+    levels take less and less memory, whatever the length of the longest item.
+    """
     found: set[tuple[int, int]] = set()
     count = np.diff(before)
     has = np.flatnonzero(count)
     if not len(has) or not items.classes:
         return found
-    # Each text is filled up with its last shingle, so that its parts of every class are whole.
-    top = max(items.classes)
-    part = 1 << top
-    parts = -(-count[has] // part)
-    ends = np.cumsum(parts * part)
-    place = np.arange(ends[-1]) + np.repeat(before[:-1][has] - ends + parts * part, parts * part)
-    short = _short(runs)[np.minimum(place, np.repeat(before[1:][has] - 1, parts * part))]
-    owners = {level: np.repeat(has, parts << (top - level)) for level in items.classes}
-    same = {level: np.flatnonzero(owner[1:] == owner[:-1]) for level, owner in owners.items()}
-    for j, factor in enumerate(_multipliers(hashes)):
+    count, factors = count[has], _multipliers(hashes)
+    halves, owners, level_counts = [], {}, count
+    for level in range(max(items.classes) + 1):
+        if level:
+            halves.append(_halves(level_counts))
+            level_counts = (level_counts + 1) // 2
+        if level in items.classes:
+            owner = np.repeat(has, level_counts)
+            owners[level] = owner, np.flatnonzero(owner[1:] == owner[:-1])
+    short = _short(runs)
+    for j, factor in enumerate(factors):
         least = short * factor
-        for level in range(top + 1):
+        for level in range(max(items.classes) + 1):
             if level:
-                least = np.minimum(least[0::2], least[1::2])
+                left, right = halves[level - 1]
+                least = np.minimum(least[left], least[right])
             if level not in items.classes:
                 continue
+            owner, same = owners[level]
             passage = least.copy()
-            passage[same[level]] = np.minimum(least[same[level]], least[same[level] + 1])
+            passage[same] = np.minimum(least[same], least[same + 1])
             marks, minima, members = items.classes[level][j]
             for p in np.flatnonzero(marks[passage & 0xFFFF]):
                 lo, hi = np.searchsorted(minima, passage[p]), np.searchsorted(minima, passage[p], side="right")
-                found.update((int(owners[level][p]), int(m)) for m in members[lo:hi])
+                found.update((int(owner[p]), int(m)) for m in members[lo:hi])
     return found
 
 

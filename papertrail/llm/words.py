@@ -11,7 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
+# Texts are hashed in shorter runs, which bounds the tables of powers that a worker keeps.
+_HASHED_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -49,12 +51,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _tables(size: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
-    if not _powers or len(_powers[0]) < size:
-        _powers[:] = [
-            np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(size, np.uint64(b), np.uint64))))
-            for b in (_BASE, pow(_BASE, -1, 2**64))
-        ]
-    return _powers
+    if _powers and len(_powers[0]) >= size:
+        return _powers
+    tables = [
+        np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(size, np.uint64(b), np.uint64))))
+        for b in (_BASE, pow(_BASE, -1, 2**64))
+    ]
+    if size <= _HASHED_BYTES:  # those for one very long word are not kept
+        _powers[:] = tables
+    return tables
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -86,9 +91,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     at = 0
     while at < len(starts):
         lo = starts[at]
-        to = max(at + 1, int(np.searchsorted(ends, lo + PIECE_BYTES, side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, lo + _HASHED_BYTES, side="right")))
         hi = ends[to - 1]
-        power, inverse = _tables(max(PIECE_BYTES, int(hi - lo)))
+        power, inverse = _tables(max(_HASHED_BYTES, int(hi - lo)))
         sums = np.zeros(hi - lo + 1, np.uint64)
         np.cumsum(value[data[lo:hi]] * power[: hi - lo], out=sums[1:])
         s = starts[at:to] - lo
