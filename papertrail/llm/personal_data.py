@@ -15,7 +15,8 @@ bounded) feature values over all texts before training.
 The trained trees become one SQL expression.
 
 Regular expressions use possessive loops and start only where a run of characters
-starts, so a text of any length takes time in proportion to it.
+starts, so they take time in proportion to the text. Only selected secrets are
+compared with all other spans of their text.
 """
 
 from collections.abc import Callable, Sequence
