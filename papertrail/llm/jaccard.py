@@ -156,6 +156,11 @@ def _shared(pairs: DataFrame, kinds: DataFrame, texts: DataFrame, width: int) ->
     return met.select("a", "kind", "text").mapInArrow(run, "a bigint, b bigint, shared bigint, either bigint")
 
 
+def _unpacked(spot: Column) -> tuple[Column, Column]:
+    """The ``place`` and ``n`` that were packed into one number."""
+    return F.shiftright(spot, 32).alias("place"), spot.bitwiseAND(F.lit((1 << 32) - 1)).alias("n")
+
+
 def _may_link(x: Column, y: Column, percent: int) -> Column:
     """Whether two members of the first region that they share can be ``percent`` per cent alike.
 
@@ -198,12 +203,15 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     rows = written(_boundaries(texts, percent, width), "boundaries")
     kinds = rows.filter("kind is not null").groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
 
+    # Place and size travel as one number, place first: most of what is shuffled is region rows.
     reach = rows.select(F.posexplode("regions").alias("place", "region"), "kind", "n")
+    reach = reach.select("region", "kind", F.shiftleft(F.col("place").cast("bigint"), 32).bitwiseOR(F.col("n")).alias("spot"))
     region = Window.partitionBy("region")
     shared = reach.withColumns({
-        "pivot": F.min(F.struct("place", "kind", "n")).over(region), "lo": F.min("kind").over(region), "hi": F.max("kind").over(region)
+        "pivot": F.min(F.struct("spot", "kind")).over(region), "lo": F.min("kind").over(region), "hi": F.max("kind").over(region)
     })
-    members = written(shared.filter("lo < hi").drop("lo", "hi").distinct(), "regions")
+    members = written(shared.filter("lo < hi").select("region", "kind", "spot", "pivot").distinct(), "regions")
+    members = members.select("region", "kind", *_unpacked(F.col("spot")), F.struct("pivot.kind", *_unpacked(F.col("pivot.spot"))).alias("pivot"))
     pivot, member = F.col("pivot"), F.struct("place", "kind", "n")
     stars = members.filter((F.col("kind") != pivot["kind"]) & _may_link(pivot, member, percent))
     stars = stars.select(F.least("kind", pivot["kind"]).alias("a"), F.greatest("kind", pivot["kind"]).alias("b")).distinct()
