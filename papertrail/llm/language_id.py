@@ -5,11 +5,12 @@ same word. All models live in arrays sorted by a packed key of four symbols, so
 text's letters are looked up by binary search, many at once. A text gets the
 language under which its letters take the fewest bits on average.
 
-The counts come from all training texts. Letter sequences rarer than one in
-``max_grams`` are left to the shorter ones, which bounds the model that is sent
-to the executors for any amount of text. The confidence and the limit beyond
-which a text counts as no known language are calibrated on up to
-``calibration_rows`` distinct training texts of each language, chosen by a hash.
+The counts come from all training texts, and every letter sequence takes part. If
+there are more sequences than the executors should hold, they hold the values of the
+frequent ones only; the others are kept in tables, and what a text has of them is
+joined with these. The confidence and the limit beyond which a text counts as no
+known language are calibrated on up to ``calibration_rows`` distinct training texts
+of each language, chosen by a hash.
 """
 
 import functools
@@ -19,11 +20,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from papertrail.llm import storage
 from papertrail.llm import words as W
+from papertrail.llm.storage import written
 
 UNDETERMINED = "und"
 _ORDER = 4
@@ -72,7 +74,10 @@ def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass
 class LanguageModels:
-    """Sorted keys with natural-log probabilities by language, from the longest order down to one symbol."""
+    """Sorted keys with natural-log probabilities by language, from the longest order down to one symbol.
+
+    With ``tables`` (the folder of all sequences and contexts), the arrays hold only frequent sequences of the longest order.
+    """
 
     languages: list[str]
     keys: list[np.ndarray]
@@ -82,6 +87,7 @@ class LanguageModels:
     unseen: float
     sharpness: float = 1.0
     limits: np.ndarray | None = None
+    tables: str | None = None
 
     @classmethod
     def fit(cls, languages: list[str], keys: np.ndarray, counts: np.ndarray) -> "LanguageModels":
@@ -133,15 +139,21 @@ class LanguageModels:
             out[missing] = np.where(known, self.backoffs[order][at], 0) + self.log_probabilities(shorter, order + 1)
         return out
 
-    def entropies(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Mean nats per symbol of each text by language, and its number of letters."""
+    def sums(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Of each text: the log probability by language, the numbers of symbols and letters, and the keys left to the tables."""
         keys, first, letters = _grams(column)
-        out = np.zeros((len(letters), len(self.languages)))
+        out, left = np.zeros((len(letters), len(self.languages))), [keys[:0]] * len(letters)
+        if self.tables:
+            held = np.isin(keys, self.keys[0])
+            logs = np.zeros((len(keys), len(self.languages)), np.float32)
+            logs[held] = self.logs[0][np.searchsorted(self.keys[0], keys[held])]
+            left = [keys[a:b][~held[a:b]] for a, b in zip(first[:-1], first[1:], strict=True)]
+        else:
+            logs = self.log_probabilities(keys)
         has = np.diff(first) > 0
         if has.any():
-            sums = np.add.reduceat(self.log_probabilities(keys).astype(np.float64), first[:-1][has], axis=0)
-            out[has] = -sums / np.diff(first)[has][:, None]
-        return out, letters
+            out[has] = np.add.reduceat(logs.astype(np.float64), first[:-1][has], axis=0)
+        return out, np.diff(first), letters, left
 
     def posterior(self, entropies: np.ndarray) -> np.ndarray:
         scaled = -self.sharpness * entropies
@@ -150,7 +162,10 @@ class LanguageModels:
 
 
 def train(labelled: DataFrame, max_grams: int = 1 << 20, calibration_rows: int = 500) -> LanguageModels | None:
-    """Models of the languages in ``lang`` from the texts in ``text``; None if no row has both."""
+    """Models of the languages in ``lang`` from the texts in ``text``; None if no row has both.
+
+    Executors hold about ``max_grams`` letter sequences; beyond that, the rare ones stay in tables and count all the same.
+    """
     labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,19 +192,116 @@ def train(labelled: DataFrame, max_grams: int = 1 << 20, calibration_rows: int =
             )
 
     counts = labelled.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    counts = counts.persist()
-    total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(total), "lang").filter(F.col("n") * max_grams >= F.col("total")).select("lang", "gram", "n").toArrow()
-    counts.unpersist()
-    if not kept.num_rows:
+    counts = written(counts, "letter-sequences")
+    languages = sorted(x.lang for x in counts.select("lang").distinct().collect())
+    if not languages:
         return None
-    lang = kept["lang"].to_numpy()
-    languages = sorted(set(lang))
-    keys, place = np.unique(kept["gram"].to_numpy().view(np.uint64), return_inverse=True)
+    if counts.count() <= max_grams:
+        models = _in_arrays(counts, languages)
+    else:
+        total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+        frequent = counts.join(F.broadcast(total), "lang").filter(F.col("n") * max_grams >= F.col("total") * len(languages))
+        models = _in_tables(counts, languages, frequent.select("gram").distinct())
+    return _calibrated(models, _sample(labelled, calibration_rows))
+
+
+def _in_arrays(counts: DataFrame, languages: list[str]) -> LanguageModels:
+    held = counts.toArrow()
+    keys, place = np.unique(held["gram"].to_numpy().view(np.uint64), return_inverse=True)
     table = np.zeros((len(keys), len(languages)))
-    table[place, np.searchsorted(np.array(languages, dtype=object), lang)] = kept["n"].to_numpy()
-    models = LanguageModels.fit(languages, keys, table)
-    return _calibrated(models, _sample(labelled, calibration_rows).toArrow())
+    table[place, np.searchsorted(np.array(languages, dtype=object), held["lang"].to_numpy())] = held["n"].to_numpy()
+    return LanguageModels.fit(languages, keys, table)
+
+
+def _last(gram: Column, order: int) -> Column:
+    """The last ``order`` symbols of a packed key."""
+    return gram if order == _ORDER else gram.bitwiseAND(F.lit((1 << 16 * order) - 1))
+
+
+def _in_tables(counts: DataFrame, languages: list[str], frequent: DataFrame) -> LanguageModels:
+    """The same models as ``LanguageModels.fit`` makes, computed and kept in tables.
+
+    ``sequences`` and ``contexts`` hold a row for each language and key of each order.
+    """
+    spark, path = counts.sparkSession, storage.new_path(counts.sparkSession, "language-models")
+    by_order = {_ORDER: counts}
+    for order in range(_ORDER - 1, 0, -1):
+        shorter = by_order[order + 1].groupBy("lang", _last(F.col("gram"), order).alias("gram")).agg(F.count("*").alias("n"))
+        by_order[order] = written(shorter, "letter-sequences")
+    unseen = float(-np.log(max(2, by_order[1].select("gram").distinct().count()) + 1.0))
+    for order in range(1, _ORDER + 1):
+        own = by_order[order].withColumn("context", F.shiftrightunsigned("gram", 16))
+        once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discount = F.least(F.greatest(once / F.greatest(once + 2 * twice, F.lit(1)), F.lit(0.5)), F.lit(0.95))
+        discounts = F.broadcast(own.groupBy("lang").agg(discount.alias("discount")))
+        contexts = own.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).join(discounts, "lang")
+        contexts = contexts.withColumn("weight", F.col("discount") * F.col("kinds") / F.col("total"))
+        own = own.join(contexts, ["lang", "context"])
+        if order > 1:
+            below = spark.read.parquet(f"{path}/sequences/{order - 1}").select("lang", F.col("gram").alias("short"), F.exp("log").alias("lower"))
+            own = own.withColumn("short", _last(F.col("gram"), order - 1)).join(below, ["lang", "short"])
+        else:
+            own = own.withColumn("lower", F.exp(F.lit(unseen)))
+        log = F.log(F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / F.col("total") + F.col("weight") * F.col("lower"))
+        own.select("lang", "gram", log.alias("log")).write.parquet(f"{path}/sequences/{order}")
+        contexts.select("lang", "context", F.log("weight").alias("backoff")).write.parquet(f"{path}/contexts/{order}")
+    models = LanguageModels(languages, [], [], [], [], unseen, tables=path)
+    held = _looked_up(frequent, models).orderBy("gram", "lang").toArrow()
+    keys = held["gram"].to_numpy().view(np.uint64).reshape(-1, len(languages))[:, 0]
+    order = np.argsort(keys)
+    models.keys, models.logs = [keys[order]], [held["log"].to_numpy().reshape(-1, len(languages))[order].astype(np.float32)]
+    return models
+
+
+def _looked_up(grams: DataFrame, models: LanguageModels) -> DataFrame:
+    """``gram, lang, log`` for each distinct ``gram`` and language, from the tables."""
+    spark = grams.sparkSession
+    out = grams.select("gram", F.explode(F.array(*map(F.lit, models.languages))).alias("lang"), F.lit(0.0).alias("log"), F.lit(True).alias("open"))
+    for order in range(_ORDER, 0, -1):
+        own = spark.read.parquet(f"{models.tables}/sequences/{order}").select("lang", F.col("gram").alias("key"), F.col("log").alias("found"))
+        contexts = spark.read.parquet(f"{models.tables}/contexts/{order}")
+        key = _last(F.col("gram"), order)
+        out = out.withColumns({"key": key, "context": F.shiftrightunsigned(key, 16)})
+        out = out.join(own, ["lang", "key"], "left").join(contexts, ["lang", "context"], "left")
+        step = F.when(F.col("open"), F.coalesce("found", "backoff", F.lit(0.0))).otherwise(0.0)
+        out = out.select("gram", "lang", (F.col("log") + step).alias("log"), (F.col("open") & F.col("found").isNull()).alias("open"))
+    return out.select("gram", "lang", (F.col("log") + F.when(F.col("open"), models.unseen).otherwise(0.0)).alias("log"))
+
+
+def _entropies(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """``doc_id``, the text's mean ``nats`` per symbol by language, and its number of ``letters``."""
+    sent = texts.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sent.value
+        for batch in batches:
+            for piece in W.pieces(batch, max_bytes=_PIECE_BYTES):
+                sums, symbols, letters, left = own.sums(piece["text"])
+                width = np.arange(len(letters) + 1, dtype=np.int32)
+                ends = np.concatenate(([0], np.cumsum([len(x) for x in left])))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        piece["doc_id"],
+                        pa.ListArray.from_arrays(pa.array(width * len(own.languages)), pa.array(sums.reshape(-1))),
+                        pa.array(symbols.astype(np.int64)),
+                        pa.array(letters.astype(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*left, np.zeros(0, np.uint64)]).view(np.int64))),
+                    ],
+                    names=["doc_id", "sums", "symbols", "letters", "left"],
+                )
+
+    rows = texts.select("doc_id", "text").mapInArrow(
+        run, "doc_id bigint, sums array<double>, symbols bigint, letters bigint, left array<bigint>"
+    )
+    if models.tables:
+        rows = written(rows.withColumn("row", F.monotonically_increasing_id()), "letter-sums")
+        left = rows.select("row", F.explode("left").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("n"))
+        values = _looked_up(left.select("gram").distinct(), models)
+        more = left.join(values, "gram").groupBy("row", "lang").agg(F.sum(F.col("n") * F.col("log")).alias("log"))
+        more = more.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("lang", "log")))["log"].alias("more"))
+        both = F.zip_with("sums", "more", lambda a, b: a + b)
+        rows = rows.join(more, "row", "left").withColumn("sums", F.coalesce(both, "sums"))
+    return rows.select("doc_id", F.transform("sums", lambda x: -x / F.greatest("symbols", F.lit(1))).alias("nats"), "letters")
 
 
 def _sample(labelled: DataFrame, rows: int) -> DataFrame:
@@ -201,12 +313,12 @@ def _sample(labelled: DataFrame, rows: int) -> DataFrame:
     return hashed.join(F.broadcast(last), "lang").filter("hash <= last").groupBy("lang", "hash").agg(F.first("text").alias("text")).select("text", "lang")
 
 
-def _calibrated(models: LanguageModels, sample: pa.Table) -> LanguageModels:
+def _calibrated(models: LanguageModels, sample: DataFrame) -> LanguageModels:
     """Sets the sharpness that makes the true languages likeliest, and each language's limit."""
-    parts = [models.entropies(p["text"]) for b in sample.to_batches() for p in W.pieces(b, max_bytes=_PIECE_BYTES)]
-    entropies = np.concatenate([np.zeros((0, len(models.languages))), *[e for e, _ in parts]])
-    letters = np.concatenate([np.zeros(0, np.int64), *[n for _, n in parts]])
-    true = np.array([models.languages.index(x) for x in sample["lang"].to_pylist()], np.int64)
+    place = F.array_position(F.array(*map(F.lit, models.languages)), F.col("lang")) - 1
+    scored = _entropies(sample.withColumn("doc_id", place).filter("doc_id >= 0"), models).toArrow()
+    entropies = np.array(scored["nats"].to_pylist(), np.float64).reshape(-1, len(models.languages))
+    true, letters = scored["doc_id"].to_numpy(), scored["letters"].to_numpy()
     use = letters > 0
     entropies, true, letters = entropies[use], true[use], letters[use]
     best = -np.inf
@@ -234,27 +346,20 @@ def identify(documents: DataFrame, models: LanguageModels | None) -> DataFrame:
     ``rejected`` is true for these, and for texts of 40 letters or more that fit
     their best language worse than its texts do. Ties go to the first language by name.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(models)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = sent.value
-        for batch in batches:
-            for piece in W.pieces(batch, max_bytes=_PIECE_BYTES):
-                n = piece.num_rows
-                names, score, nats, rejected = [UNDETERMINED] * n, np.zeros(n), np.zeros(n), np.ones(n, bool)
-                if own is not None:
-                    entropies, letters = own.entropies(piece["text"])
-                    best = entropies.argmin(axis=1)
-                    known = letters > 0
-                    nats = np.where(known, entropies[np.arange(n), best], 0)
-                    score = np.where(known, own.posterior(entropies)[np.arange(n), best], 0)
-                    rejected = ~known | ((letters >= _SHORT) & (nats > own.limits[best]))
-                    names = [own.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"], pa.array(names), pa.array(score), pa.array(nats), pa.array(rejected)],
-                    names=["doc_id", "lang_pred", "score", "nats", "rejected"],
-                )
-
-    return storage.texts(documents).mapInArrow(
-        run, "doc_id bigint, lang_pred string, score double, nats double, rejected boolean"
+    texts = storage.texts(documents)
+    if models is None:
+        return texts.select(
+            "doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("nats"), F.lit(True).alias("rejected")
+        )
+    known, least = F.col("letters") > 0, F.array_min("nats")
+    best = F.array_position("nats", least).cast("int")
+    others = F.transform("nats", lambda x: F.exp(-float(models.sharpness) * (x - least)))
+    score = 1 / F.aggregate(others, F.lit(0.0), lambda a, b: a + b)
+    limit = F.element_at(F.array(*(F.lit(float(x)) for x in models.limits)), best)
+    return _entropies(texts, models).select(
+        "doc_id",
+        F.when(known, F.element_at(F.array(*map(F.lit, models.languages)), best)).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(known, score).otherwise(0.0).alias("score"),
+        F.when(known, least).otherwise(0.0).alias("nats"),
+        (~known | ((F.col("letters") >= _SHORT) & (least > limit))).alias("rejected"),
     )

@@ -25,6 +25,21 @@ def test_languages_of_unseen_texts(spark):
     assert language_id.train(spark.createDataFrame([], "text string, lang string")) is None
 
 
+def test_rare_letter_sequences_count_at_any_size_of_the_model(spark):
+    r = random.Random(5)
+    rows = [(i, text(lang, r), lang) for i, lang in enumerate(["aa", "bb"] * 30)]
+    rows[0] = (0, rows[0][1] + " xylqz", "aa")  # seen once
+    labelled = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    asked = spark.createDataFrame([*rows, (90, "xylqz", None), (91, "ßtrange wörds", None), (92, None, None)], labelled.schema)
+    whole, split = language_id.train(labelled), language_id.train(labelled, max_grams=100)
+    assert whole.tables is None and split.tables and 0 < len(split.keys[0]) < len(whole.keys[0])
+    a, b = ({x.doc_id: x for x in language_id.identify(asked, m).collect()} for m in (whole, split))
+    assert a[90].lang_pred == "aa" and a.keys() == b.keys()
+    for i in a:
+        assert a[i].lang_pred == b[i].lang_pred and a[i].rejected == b[i].rejected
+        assert np.allclose([a[i].score, a[i].nats], [b[i].score, b[i].nats], atol=1e-4)
+
+
 def test_limits_do_not_depend_on_the_order_of_the_texts(spark):
     r = random.Random(8)
     rows = [(text(lang, r), lang) for lang in ("aa", "bb") for _ in range(40)]
