@@ -103,3 +103,12 @@ def test_date_windows_beyond_the_broadcast_bound_give_the_same_pairs(spark):
     assert small == large == [
         ("both", "b"), ("from", "b"), ("open", "a"), ("open", "b"), ("open", "c"), ("to", "a")
     ]
+
+
+def test_a_page_is_parsed_once(spark, landing):
+    """However often the parsed page or a result's ID is used, the plan computes each once."""
+    from papertrail.plans.common import sightings
+
+    plan = sightings(spark, landed_pages(landing).root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(meta") == 1
+    assert plan.count("get_json_object(") == 1
