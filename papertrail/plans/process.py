@@ -172,15 +172,16 @@ def evaluate_stages(
         tp, 5, q.topic_checks(t) + [(n, F.col("is_first") & c) for n, c in q.topic_link_checks(t)], "position"
     )
 
-    def first_failure(v: DataFrame) -> DataFrame:
-        return v.groupBy("source_record_id").agg(
-            F.min_by(F.struct("stage", "rule"), F.struct("stage", "_ord", "rule")).alias("f")
-        ).select("source_record_id", F.col("f.stage").alias("stage"), F.col("f.rule").alias("rule"))
-
-    before_names = first_failure(early_v.unionByName(auth_v).unionByName(kw_v))
+    # Both are read several times below. Written, the children of the works are tested and listed once.
+    keep = materialize or scratch.materialize
+    broken = keep(early_v.unionByName(auth_v).unionByName(kw_v).unionByName(tp_v).groupBy("source_record_id").agg(
+        F.min(F.struct("stage", "_ord", "rule")).alias("f")
+    ).select("source_record_id", "f.*"))
 
     # Keyword ownership (unique normalized names) among works that reach stage 4.
-    eligible = kw.join(before_names.filter(F.col("stage") <= 4).select("source_record_id"), "source_record_id", "left_anti")
+    eligible = keep(kw.select("source_record_id", "normalized_name", "keyword_id", "first_seq", "position").join(
+        broken.filter(F.col("stage") <= 4).select("source_record_id"), "source_record_id", "left_anti"
+    ))
     self_clash = (
         eligible.groupBy("source_record_id", "normalized_name")
         .agg(F.countDistinct("keyword_id").alias("_ids"))
@@ -211,7 +212,8 @@ def evaluate_stages(
         .filter(F.col("_owner").isNull() | (F.col("_owner") != F.col("keyword_id")))
         .select("source_record_id", F.lit(4).alias("stage"), F.lit("keyword_name_taken").alias("rule"), F.col("position").cast("int").alias("_ord"))
     )
-    all_v = first_failure(early_v.unionByName(auth_v).unionByName(kw_v).unionByName(clash).unionByName(tp_v))
+    all_v = broken.unionByName(clash).groupBy("source_record_id").agg(F.min(F.struct("stage", "_ord", "rule")).alias("f"))
+    all_v = all_v.select("source_record_id", "f.stage", "f.rule")
     return works.select("source_record_id").join(all_v, "source_record_id", "left").select(
         "source_record_id",
         F.col("stage").cast("int").alias("failed_stage"),
