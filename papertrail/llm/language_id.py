@@ -9,8 +9,7 @@ The counts come from all training texts, and every letter sequence takes part. I
 there are more sequences than the executors should hold, they hold the values of the
 frequent ones only; the others are kept in tables, and what a text has of them is
 joined with these. The confidence and the limit beyond which a text counts as no
-known language are calibrated on up to ``calibration_rows`` distinct training texts
-of each language, chosen by a hash.
+known language are calibrated on all training texts.
 """
 
 import functools
@@ -20,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from papertrail.llm import storage
@@ -161,7 +160,7 @@ class LanguageModels:
         return scaled / scaled.sum(axis=1, keepdims=True)
 
 
-def train(labelled: DataFrame, max_grams: int = 1 << 20, calibration_rows: int = 500) -> LanguageModels | None:
+def train(labelled: DataFrame, max_grams: int = 1 << 20) -> LanguageModels | None:
     """Models of the languages in ``lang`` from the texts in ``text``; None if no row has both.
 
     Executors hold about ``max_grams`` letter sequences; beyond that, the rare ones stay in tables and count all the same.
@@ -202,7 +201,7 @@ def train(labelled: DataFrame, max_grams: int = 1 << 20, calibration_rows: int =
         total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
         frequent = counts.join(F.broadcast(total), "lang").filter(F.col("n") * max_grams >= F.col("total") * len(languages))
         models = _in_tables(counts, languages, frequent.select("gram").distinct())
-    return _calibrated(models, _sample(labelled, calibration_rows))
+    return _calibrated(models, labelled)
 
 
 def _in_arrays(counts: DataFrame, languages: list[str]) -> LanguageModels:
@@ -304,37 +303,28 @@ def _entropies(texts: DataFrame, models: LanguageModels) -> DataFrame:
     return rows.select("doc_id", F.transform("sums", lambda x: -x / F.greatest("symbols", F.lit(1))).alias("nats"), "letters")
 
 
-def _sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """The ``rows`` distinct texts of each language with the smallest hashes, wherever they are stored."""
-    hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    first = hashed.select("lang", "hash").distinct().withColumn("place", place).filter(F.col("place") <= rows)
-    last = first.groupBy("lang").agg(F.max("hash").alias("last"))
-    return hashed.join(F.broadcast(last), "lang").filter("hash <= last").groupBy("lang", "hash").agg(F.first("text").alias("text")).select("text", "lang")
-
-
-def _calibrated(models: LanguageModels, sample: DataFrame) -> LanguageModels:
+def _calibrated(models: LanguageModels, labelled: DataFrame) -> LanguageModels:
     """Sets the sharpness that makes the true languages likeliest, and each language's limit."""
     place = F.array_position(F.array(*map(F.lit, models.languages)), F.col("lang")) - 1
-    scored = _entropies(sample.withColumn("doc_id", place).filter("doc_id >= 0"), models).toArrow()
-    entropies = np.array(scored["nats"].to_pylist(), np.float64).reshape(-1, len(models.languages))
-    true, letters = scored["doc_id"].to_numpy(), scored["letters"].to_numpy()
-    use = letters > 0
-    entropies, true, letters = entropies[use], true[use], letters[use]
-    best = -np.inf
-    for sharpness in 2.0 ** np.arange(0, 7):
-        models.sharpness, last = sharpness, models.sharpness
-        likely = np.log(np.maximum(models.posterior(entropies)[np.arange(len(true)), true], 1e-6)).sum() if len(true) else 0.0
-        if likely <= best:
-            models.sharpness = last
-            break
-        best = likely
-    own = entropies[np.arange(len(true)), true]
+    scored = _entropies(labelled.withColumn("doc_id", place).filter("doc_id >= 0"), models).filter("letters > 0")
+    own, least = F.get("nats", F.col("doc_id").cast("int")), F.array_min("nats")
+    choices = [2.0**i for i in range(7)]
+
+    def likelihood(sharpness: float) -> Column:
+        others = F.aggregate("nats", F.lit(0.0), lambda total, x: total + F.exp(-sharpness * (x - least)))
+        return F.greatest(-sharpness * (own - least) - F.log(others), F.lit(float(np.log(1e-6))))
+
+    found = scored.groupBy("doc_id").agg(
+        F.array(*[F.sum(likelihood(x)) for x in choices]).alias("likely"), F.max(F.when(F.col("letters") >= _SHORT, own)).alias("worst")
+    ).collect()
+    likely = np.sum([x.likely for x in found], axis=0) if found else np.zeros(len(choices))
+    # The first choice that the next one does not improve on.
+    better = np.append(likely[1:] > likely[:-1], False)
+    models.sharpness = choices[int(np.argmin(better))]
     models.limits = np.full(len(models.languages), -models.unseen * 2)
-    for i in range(len(models.languages)):
-        typical = own[(true == i) & (letters >= _SHORT)]
-        if len(typical):
-            models.limits[i] = typical.max() * 1.5
+    for x in found:
+        if x.worst is not None:
+            models.limits[x.doc_id] = x.worst * 1.5
     return models
 
 

@@ -43,10 +43,21 @@ def test_rare_letter_sequences_count_at_any_size_of_the_model(spark):
 def test_limits_do_not_depend_on_the_order_of_the_texts(spark):
     r = random.Random(8)
     rows = [(text(lang, r), lang) for lang in ("aa", "bb") for _ in range(40)]
-    first, second = (language_id.train(spark.createDataFrame(x, "text string, lang string"), calibration_rows=20) for x in (rows, rows[::-1]))
+    first, second = (language_id.train(spark.createDataFrame(x, "text string, lang string")) for x in (rows, rows[::-1]))
     assert np.allclose(first.limits, second.limits) and (first.limits < -first.unseen).all()
 
 
+def test_every_training_text_counts_for_the_limits(spark):
+    """However many texts a language has, none of them counts as no known language."""
+    r = random.Random(9)
+    # Made-up text: one of 700 is in letters that the others lack.
+    rows = [(i, text("aa", r), "aa") for i in range(700)] + [(700, " ".join("".join(r.choices("ßþðæøåœ", k=6)) for _ in range(20)), "aa")]
+    labelled = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    models = language_id.train(labelled)
+    got = language_id.identify(labelled, models)
+    assert np.isclose(models.limits[0], 1.5 * max(x.nats for x in got.collect())) and got.filter("rejected").isEmpty()
+
+
 def test_probabilities_sum_to_one():
     keys = np.array([1, 2, (1 << 16) + 2, (2 << 16) + 1, (1 << 32) + (2 << 16) + 1], np.uint64)
     models = language_id.LanguageModels.fit(["x"], keys, np.array([[3.0], [1], [2], [1], [1]]))
