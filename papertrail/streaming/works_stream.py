@@ -1,6 +1,9 @@
 """Landed result pages as a stream: each new arrival batch is merged into the
 raw works table and processed into the core tables.
 
+A batch takes all files that have arrived, up to a number of bytes: what a batch
+costs apart from its rows is then not paid again for every small file.
+
 The file stream keeps its progress in a checkpoint, so a stopped job restarts
 with the files it has not taken yet. Batch ``n`` continues from the tables of the
 last committed batch and writes only the buckets it changes, to its own folder;
@@ -72,13 +75,13 @@ def run_stream(
     spark: SparkSession,
     tables_dir: str,
     folder: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = 1 << 30,
     run_ts: dt.datetime | None = None,
 ) -> None:
     """Take in every landed page file not taken yet (``availableNow``) and stop."""
     src = (
         spark.readStream.schema(PAGE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(landed_stream_path(spark, tables_dir, "work_pages"))
     )
     q = (

@@ -145,6 +145,17 @@ def test_stream_restart_equals_one_batch(spark, landing, tmp_path):
     assert {r["times_seen"] for r in got.collect()} == {1}
 
 
+def test_files_that_arrived_together_are_one_batch(spark, landing, tmp_path):
+    pages = spark.read.parquet(f"{staged_pages(landing).root}/work_pages.parquet")
+    src, folder = tmp_path / "arrivals", str(tmp_path / "stream-state")
+    for page in (1, 2):
+        pages.filter(f"page_id = {page}").coalesce(1).write.parquet(str(src / "work_pages.parquet"), mode="append")
+    works_stream.run_stream(spark, str(src), folder)
+    assert works_stream.committed_batches(spark, folder) == [0]
+    got = works_stream.stream_state(spark, folder)
+    assert rows(got, "source_record_id", "processed_status") == [(w, s) for w, s, _, _ in EXPECTED]
+
+
 def test_refresh_jobs_write_details_topics_and_checks(spark, landing):
     import json as _json
 
