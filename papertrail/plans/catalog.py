@@ -247,7 +247,7 @@ def check_row_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows that lose on a unique key: keywords on normalized name, paper-author pairs."""
-    works = current_works(spark, tables_dir)
+    works = loaded_children(spark, tables_dir)["works"]
     kw = projections.explode_keywords(works, keep=("seq", "first_seq"))
     auth = projections.explode_authorships(works)
     return q.check_unique_keys(kw, auth, merge_keywords(spark, tables_dir))

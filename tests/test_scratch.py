@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from papertrail.plans import catalog
 from papertrail.plans.scratch import materialize
 from papertrail.sources.landing import spread
+from tests.builders import at, page_body, work
 
 
 def plan(df):
@@ -31,3 +33,8 @@ def test_a_file_with_one_row_group_is_parsed_by_several_tasks(spark, tmp_path):
         assert spread(rows).count() == 60_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_unique_keys_are_checked_on_works_parsed_once(spark, landing):
+    lp = landing.pages([(1, "x", at(0), 200, page_body([work("W1"), work("W2")]))]).empty_rest()
+    assert "from_json" not in plan(catalog.check_unique_keys(spark, lp.root))
