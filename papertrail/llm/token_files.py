@@ -8,19 +8,20 @@ in the middle, a checksum, and its documents' IDs and lengths. Blocks are rows o
 a Parquet dataset, so writing, retries and splits are Spark's own.
 """
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from papertrail.llm import storage
 from papertrail.llm import words as W
-from papertrail.llm.bpe import KNOWN_WORDS, split_words
 from papertrail.llm.storage import new_path, written
 
 _BITS = 20
@@ -29,6 +30,15 @@ _LOW = np.uint64(1 << 32)
 _STREAMS = 1024
 BLOCK_TOKENS = 1 << 18
 CHECKPOINT_STEPS = 128
+_KNOWN_RUNS = 1 << 20
+# Kinds of UTF-8 bytes; the second half of the table is for those that follow 0xC3, which hold most Latin-1 letters.
+_UPPER, _LOWER, _MARK = 1, 2, 3
+_KIND = np.zeros(512, np.uint8)
+_KIND[33:127] = _MARK
+_KIND[[ord("'"), *range(48, 58)]] = 0
+_KIND[65:91], _KIND[97:123] = _UPPER, _LOWER
+_KIND[256 + 0x80 : 256 + 0x9F], _KIND[256 + 0x9F : 256 + 0xC0] = _UPPER, _LOWER
+_KIND[[256 + 0x97, 256 + 0xB7]] = 0
 _BLOCK = (
     "part int, block int, doc_ids array<bigint>, lengths array<bigint>, n_tokens bigint, streams int, "
     "states binary, words binary, checkpoints array<struct<step:int,word:bigint,states:binary>>, checksum bigint"
@@ -90,47 +100,123 @@ def decode(n: int, streams: int, state: np.ndarray, words: np.ndarray, table: Fr
     return out.reshape(-1)[: n - step * streams]
 
 
-def _stem(word: str) -> tuple[str, str]:
-    """A word as the tokenizer sees it, without a last full stop or comma, which is a token of its own after a letter."""
-    if word[-1] in ".," and word[-2:-1].isalpha():
-        stem, mark = word[:-1], word[-1]
-    else:
-        stem, mark = word, ""
-    return (stem.lower() if max(stem) < "\u0130" else stem), mark
+def _parts(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of all texts that are tokenized by themselves, and for each text the number of runs before it.
+
+    Runs end at white space and where a Latin letter meets punctuation. The apostrophe
+    stays with its letters, which it may form a token with. Latin-1 letters are
+    lower-cased, unless a combining character may follow.
+    """
+    data, offsets = W.utf8(column)
+    after_lead = np.zeros(len(data), bool)
+    after_lead[1:] = data[:-1] == 0xC3
+    kind = _KIND[data + (after_lead.astype(np.uint16) << 8)]
+    alone = np.ones(len(data), bool)
+    alone[:-1] = data[1:] < 0xC4
+    data = data + ((kind == _UPPER) & alone) * np.uint8(32)
+    mark, letter = kind == _MARK, (kind == _UPPER) | (kind == _LOWER)
+    cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:] & ~after_lead[1:])) + 1
+    starts, ends, first = W.word_spans(data, np.concatenate((offsets, cuts)))
+    ends = np.concatenate(([0], np.cumsum(ends - starts)))
+    runs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[~W.is_space(data)])])
+    return runs.dictionary_encode(), first[: len(offsets)]
+
+
+class _Encoder:
+    """The tokenizers library with the IDs of all runs that it has encoded, up to a number of them."""
+
+    def __init__(self, path: str, end: int):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        # Tasks already share the cores.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.library, self.words = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for library in (self.library, self.words):
+            library.no_truncation()
+            library.no_padding()
+        # Lower-case words need neither normalizing nor a search for punctuation.
+        self.words.normalizer = None
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        ])
+        suffix = self.library.model.end_of_word_suffix
+        self.closes = np.zeros(1 << 16, bool)
+        self.closes[[i for t, i in self.library.get_vocab().items() if suffix and t.endswith(suffix)]] = True
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.end = end
+        self._forget()
+
+    def _forget(self) -> None:
+        """Keeps the end ID alone, as the run of no text."""
+        self.known = pa.array([b""], pa.large_binary())
+        self.ids, self.ends = np.array([self.end], np.uint16), np.array([0, 1])
+
+    def _learn(self, runs: pa.Array) -> np.ndarray:
+        """Encodes ``runs`` that are not known; returns their places."""
+        data, offsets = W.utf8(runs)
+        kind = _KIND[data + ((np.concatenate(([0], data[:-1])) == 0xC3).astype(np.uint16) << 8)]
+        strange = np.concatenate(([0], np.cumsum((kind != _LOWER) & (data != 0xC3))))
+        simple = np.diff(strange[offsets]) == 0
+        texts = runs.cast(pa.large_string())
+        words, others = texts.filter(pa.array(simple)), texts.filter(pa.array(~simple)).to_pylist()
+        joined = [pc.binary_join(pa.ListArray.from_arrays([0, len(part)], part.cast(pa.string())), " ")[0].as_py()
+                  for part in (words[at : at + 4096] for at in range(0, len(words), 4096))]
+        found = [np.array(e.ids, np.uint16) for e in self.words.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint16), *found])
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer does not mark the last token of every word")
+        rest = [np.array(e.ids, np.uint16) for e in self.library.encode_batch_fast(others, add_special_tokens=False)]
+        lengths = np.cumsum([len(r) for r in rest], dtype=np.int64)
+        place = np.empty(len(runs), np.int64)
+        place[simple] = len(self.known) + np.arange(len(words))
+        place[~simple] = len(self.known) + len(words) + np.arange(len(others))
+        self.known = pa.concat_arrays([self.known, runs.filter(pa.array(simple)), runs.filter(pa.array(~simple))])
+        self.ends = np.concatenate((self.ends, self.ends[-1] + ends, self.ends[-1] + len(ids) + lengths))
+        self.ids = np.concatenate((self.ids, ids, *rest))
+        return place
+
+    def __call__(self, column: pa.Array) -> pa.Array:
+        """Every text's IDs and the end ID."""
+        column = pc.fill_null(column, "")
+        whole = np.zeros(len(column), bool)
+        for token in self.special:
+            whole |= pc.match_substring(column, token).to_numpy(zero_copy_only=False)
+        if whole.any():  # A special token may lie across runs.
+            texts = column.filter(pa.array(whole)).to_pylist()
+            found = iter([np.array([*e.ids, self.end], np.uint16).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)])
+            others = iter(self(column.filter(pa.array(~whole))).to_pylist())
+            return pa.array([next(found if w else others) for w in whole], pa.binary())
+        runs, first = _parts(column)
+        if len(self.known) > _KNOWN_RUNS:
+            self._forget()
+        place = pc.index_in(runs.dictionary, value_set=self.known)
+        new = place.is_null().to_numpy(zero_copy_only=False)
+        place = place.fill_null(0).to_numpy().copy()
+        place[new] = self._learn(runs.dictionary.filter(pa.array(new)))
+        order = np.insert(place[runs.indices.to_numpy(zero_copy_only=False)], first[1:], 0)
+        size = np.diff(self.ends)[order]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        ids = self.ids[np.repeat(self.ends[order] - ends[:-1], size) + np.arange(ends[-1])]
+        offsets = 2 * ends[first + np.arange(len(first))]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]).cast(pa.binary())
 
 
 def tokenized(documents: DataFrame, tokenizer: str, end: int) -> DataFrame:
     """``doc_id`` and ``ids``: every whole text's token IDs and ``end``, as little-endian unsigned 16-bit integers.
 
     Encodes with the tokenizers library, each distinct word of a task once. The
-    tokenizer must lower-case, drop white space, split letters from punctuation, and
-    have fewer than 65,536 IDs.
+    tokenizer must lower-case, drop white space, split letters from punctuation, mark
+    the last token of a word, and have fewer than 65,536 IDs.
     """
     documents.sparkSession.sparkContext.addFile(tokenizer)
     name = tokenizer.rsplit("/", 1)[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_file(SparkFiles.get(name))
-        library.no_truncation()
-        library.no_padding()
-        marks = {m: np.array(library.encode(m, add_special_tokens=False).ids, np.uint16).tobytes() for m in ("", ".", ",")}
-        known: dict[str, bytes] = {}
-        last = np.uint16(end).tobytes()
+        encoder = _Encoder(SparkFiles.get(name), end)
         for batch in batches:
-            for piece in W.pieces(batch, max_bytes=1 << 20):
-                split = split_words([t or "" for t in piece["text"].to_pylist()])
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
-                new = {w: _stem(w) for w in set().union(*split).difference(known)}
-                stems = list({s for s, _ in new.values()}.difference(known))
-                for at in range(0, len(stems), 4096):
-                    found = library.encode_batch_fast(stems[at : at + 4096], add_special_tokens=False)
-                    known.update((w, np.array(e.ids, np.uint16).tobytes()) for w, e in zip(stems[at:], found, strict=False))
-                known.update((w, known[s] + marks[m]) for w, (s, m) in new.items())
-                ids = [b"".join(map(known.__getitem__, words)) + last for words in split]
-                yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            for piece in W.pieces(batch, max_bytes=1 << 22):
+                yield pa.RecordBatch.from_arrays([piece["doc_id"], encoder(piece["text"])], names=["doc_id", "ids"])
 
     return storage.texts(documents).mapInArrow(run, "doc_id bigint, ids binary")
 

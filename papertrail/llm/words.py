@@ -71,9 +71,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes stand between words."""
+    return _SPACE[data]
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for each text the number of words before it."""
-    inside = ~_SPACE[data]
+    inside = ~is_space(data)
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     starts = inside.copy()

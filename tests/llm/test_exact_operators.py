@@ -132,6 +132,17 @@ def test_token_files_round_trip(spark, docs, none):
     assert token_files.read_token_files(spark, token_files.write_documents(none, TOKENIZER)).count() == 0
 
 
+def test_runs_encoded_by_themselves_equal_whole_texts(spark):
+    """Made-up texts of characters that change a token across letters, marks and case."""
+    signs = [*"aAHtTsS''.,;=<|>!? \n09éÉÀß×÷Þ", "\u0331", "\u0301", "\u0338", "\xa0", "\x85", "\x1c", "\u0130", "Σ", "Ж", "日", "<|endoftext|>"]
+    pick = random.Random(3)
+    texts = ["<|ENDOFTEXT|>", "H\u0331,", "É's", *["".join(pick.choices(signs, k=pick.randint(1, 12))) for _ in range(5000)]]
+    library = Tokenizer.from_file(TOKENIZER)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    for r in token_files.tokenized(rows, TOKENIZER, 1).collect():
+        assert np.frombuffer(r.ids, "<u2").tolist() == [*library.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
+
+
 def test_decoding_starts_at_any_checkpoint():
     ids = np.random.default_rng(1).zipf(1.3, 400_000).clip(0, 60_000).astype(np.uint16)
     table = token_files.Frequencies.of(np.bincount(ids, minlength=1 << 16))
