@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,20 @@ def _kind(own: np.ndarray) -> int | None:
     return int(W.mix(own + np.uint64(len(own))).sum(dtype=np.uint64).view(np.int64)) if len(own) else None
 
 
+def _classes(texts: DataFrame, width: int) -> DataFrame:
+    """Per text: its class and its number of shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in W.pieces(batch):
+                sets = _sets(piece["text"], width)
+                yield pa.RecordBatch.from_arrays(
+                    [piece["doc_id"], pa.array(map(_kind, sets), pa.int64()), pa.array(map(len, sets), pa.int64())], names=["doc_id", "kind", "n"]
+                )
+
+    return texts.mapInArrow(run, "doc_id bigint, kind bigint, n bigint")
+
+
 def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
@@ -89,12 +104,13 @@ def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
     return (4 * np.log2(1 + above)).astype(np.uint8)
 
 
-def _boundaries(texts: DataFrame, percent: int, width: int) -> DataFrame:
+def _boundaries(texts: DataFrame, sent: Broadcast, percent: int, width: int) -> DataFrame:
     """Per text: its class, its number of shingles, and the regions that its class reaches.
 
-    Within a task only the first text of a class names the regions.
+    ``sent`` holds the levels that order the shingles. Within a task only the first
+    text of a class names the regions. They take as much room as the texts, so they
+    are computed where they are needed and not kept.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(shingle_levels(texts, width))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, seen = sent.value, {None}
@@ -171,15 +187,17 @@ def _may_link(x: Column, y: Column, percent: int) -> Column:
     return most * (100 + percent) >= (x["n"] + y["n"]) * percent
 
 
-def _possible(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, kinds: DataFrame, texts: DataFrame, sent: Broadcast, percent: int, width: int) -> DataFrame:
     """The ``pairs`` whose boundaries have enough in common.
 
     What two sets share lies in both boundaries or behind one of them.
     """
     pairs = written(pairs, "region-pairs")
     asked = written(pairs.select(F.explode(F.array("a", "b")).alias("kind")).distinct(), "region-kinds")
-    own = rows.filter(F.size("regions") > 0).select("kind", "n", "regions").join(small(asked), "kind").dropDuplicates(["kind"])
-    own = written(own, "region-boundaries")
+    named = written(kinds.join(small(asked), "kind").select("doc_id").distinct(), "region-texts")
+    own = _boundaries(texts.join(small(named), "doc_id"), sent, percent, width).filter(F.size("regions") > 0)
+    # Other texts may have the same ID.
+    own = written(own.select("kind", "n", "regions").join(small(asked), "kind").dropDuplicates(["kind"]), "region-boundaries")
     x = own.select(F.col("kind").alias("a"), F.struct("n", "regions").alias("x"))
     y = own.select(F.col("kind").alias("b"), F.struct("n", "regions").alias("y"))
     behind = F.greatest(F.col("x.n") - F.size("x.regions"), F.col("y.n") - F.size("y.regions"))
@@ -200,11 +218,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
     equal texts.
     """
     texts = storage.texts(documents)
-    rows = written(_boundaries(texts, percent, width), "boundaries")
+    sent = texts.sparkSession.sparkContext.broadcast(shingle_levels(texts, width))
+    rows = written(_classes(texts, width), "classes")
     kinds = rows.filter("kind is not null").groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
 
     # Place and size travel as one number, place first: most of what is shuffled is region rows.
-    reach = rows.select(F.posexplode("regions").alias("place", "region"), "kind", "n")
+    reach = _boundaries(texts, sent, percent, width).select(F.posexplode("regions").alias("place", "region"), "kind", "n")
     reach = reach.select("region", "kind", F.shiftleft(F.col("place").cast("bigint"), 32).bitwiseOR(F.col("n")).alias("spot"))
     region = Window.partitionBy("region")
     shared = reach.withColumns({
@@ -235,7 +254,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, width: int =
         .select(F.col("x.kind").alias("a"), F.col("y.kind").alias("b")).distinct()
         .join(measured.select("a", "b"), ["a", "b"], "left_anti")
     )
-    more = _shared(written(_possible(rest, rows, percent), "possible-pairs"), kinds, texts, width).filter(linked).select("a", "b")
+    more = _shared(written(_possible(rest, kinds, texts, sent, percent, width), "possible-pairs"), kinds, texts, width).filter(linked).select("a", "b")
     parts = connected_components(links.unionByName(more)).withColumnRenamed("node", "kind")
     names = kinds.join(parts, "kind", "left").withColumn("component", F.coalesce("component", "kind"))
     smallest = names.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from papertrail.llm import bpe, contamination, jaccard, page_text, personal_data, quality_rules, repeats, separators, token_files
+from papertrail.llm import bpe, contamination, jaccard, page_text, personal_data, quality_rules, repeats, separators, storage, token_files
 
 ROWS = "doc_id bigint, text string, kept string, n int"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -57,6 +57,14 @@ def test_near_duplicate_groups(docs, none):
     assert jaccard.near_duplicate_groups(none).count() == 0
 
 
+def test_near_duplicates_keep_no_shingles_of_all_texts(docs, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(jaccard, "written", lambda df, name: kept.setdefault(name, storage.written(df, name)))
+    assert jaccard.near_duplicate_groups(docs).count() == len(TEXTS)
+    whole = [df for df in kept.values() if "doc_id" in df.columns and df.count() >= len(TEXTS)]
+    assert whole and not any(kind.startswith(("array", "binary")) for df in whole for _, kind in df.dtypes)
+
+
 def test_benchmark_items_in_long_documents(spark, docs, none):
     items = [(0, " ".join(f"w{i}" for i in range(900, 930))), (1, "one two"), (2, None), (3, "never seen anywhere in any text at all")]
     items = spark.createDataFrame(items, "item_id bigint, text string")
