@@ -17,7 +17,7 @@ from papertrail.operators import quality as q
 from papertrail.operators import taxonomy
 from papertrail.operators.ranking import global_rank
 from papertrail.plans.common import current_works, landed
-from papertrail.plans.process import child_rows, evaluate_stages, loaded_at
+from papertrail.plans.process import child_rows, evaluate_stages, loaded_at, paper_failures
 from papertrail.plans.scratch import materialize
 from papertrail.sources import fetches as FE
 
@@ -33,6 +33,7 @@ def work_outcomes(works: DataFrame) -> tuple[DataFrame, tuple[DataFrame, DataFra
 
 
 _LOADED: dict = {}
+_PAPERS: dict = {}
 
 
 def _landed_version(spark: SparkSession, tables_dir: str) -> tuple:
@@ -73,6 +74,25 @@ def loaded_children(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     }
 
 
+def loaded_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works whose paper a processing run loads: their paper columns without the abstract, ``seq``, the
+    primary topic of the first sighting and, as ``w``, the fields that registry answers are compared with.
+
+    Only what decides on the paper is tested, and only these columns are written, once per session and
+    version of the landed pages.
+    """
+    key = _landed_version(spark, tables_dir)
+    if key not in _PAPERS:
+        works = _LOADED[key][0] if key in _LOADED else current_works(spark, tables_dir)
+        rows = paper_failures(works, keep=("seq", "first_primary_topic_id", "w"))
+        columns = ["doi", "title", "publication_year", "cited_by_count", "page", "journal_source_id"]
+        _PAPERS[key] = materialize(rows.select(
+            "source_record_id", "seq", "first_primary_topic_id", F.struct("w.doi", "w.title", "w.publication_year").alias("w"),
+            *[F.col(f"p.{c}") for c in columns], "stage",
+        ))
+    return _PAPERS[key].filter("stage is null").drop("stage")
+
+
 def process_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of loading every pending work: processed, or failed at a stage with a rule name."""
     outcomes = loaded_children(spark, tables_dir)["outcomes"]
@@ -98,14 +118,10 @@ def merge_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The papers table after loading all works: one row per work ID (never by
     DOI), the last version overwriting, with the primary topic its mapping kept
     from the first sighting and the load order of the work."""
-    works = loaded_children(spark, tables_dir)["papers"]
-    p = projections.project_papers(works).join(
-        works.select("source_record_id", "seq", F.col("first_primary_topic_id").alias("_first_topic")), "source_record_id"
-    )
-    ranked = global_rank(p, [F.col("seq")], "load_order")
+    ranked = global_rank(loaded_papers(spark, tables_dir).drop("w"), [F.col("seq")], "load_order")
     return ranked.select(
         "source_record_id", "doi", "title", "publication_year", "cited_by_count", "page", "journal_source_id",
-        F.col("_first_topic").alias("primary_topic_id"), F.col("load_order").cast("bigint").alias("load_order"),
+        F.col("first_primary_topic_id").alias("primary_topic_id"), F.col("load_order").cast("bigint").alias("load_order"),
     )
 
 

@@ -124,36 +124,39 @@ def name_clashes(claims: DataFrame, materialize=None) -> DataFrame:
     return claims.filter("_state = 'fails'").select("source_record_id").distinct()
 
 
-def evaluate_stages(
-    works: DataFrame, auth: DataFrame, kw: DataFrame, tp: DataFrame, stored_keywords: DataFrame | None = None,
-    materialize=None,
-) -> DataFrame:
-    """Per work: ``failed_stage`` (NULL when it loads fully) and ``process_error``.
+def paper_failures(works: DataFrame, keep=()) -> DataFrame:
+    """Per work: its paper columns ``p`` and the first of stages 0 to 2 that it fails, with the rule (NULL when its paper loads).
 
-    ``stored_keywords`` (``keyword_id, normalized_name``) are names taken by
-    earlier runs; they own their names before any keyword of this batch.
+    These stages depend on the work alone: neither its authors, keywords and topics nor other works matter.
     """
     p, j = F.col("p"), F.col("j")
     base = works.select(
-        "source_record_id",
+        "source_record_id", *keep,
         F.struct(*projections.paper_columns(full=True, abstract=False)).alias("p"),
         F.when(projections.venue_stub_id().isNotNull(), F.struct(*projections.journal_stub_columns())).alias("j"),
     )
     early = base.select(
-        "source_record_id",
+        "source_record_id", *keep, "p",
         F.when(~non_empty(p["title"]), F.lit("missing_title")).alias("s0"),
         F.get(q.rule_names(q.journal_checks(j) + q.journal_length_checks(j)), 0).alias("s1"),
         F.get(q.rule_names(q.paper_checks(p) + q.paper_length_checks(p)), 0).alias("s2"),
     )
-    early_v = early.select(
-        "source_record_id",
-        F.when(F.col("s0").isNotNull(), F.lit(0))
-        .when(F.col("s1").isNotNull(), F.lit(1))
-        .when(F.col("s2").isNotNull(), F.lit(2))
-        .alias("stage"),
-        F.coalesce("s0", "s1", "s2").alias("rule"),
-        F.lit(0).alias("_ord"),
-    ).filter(F.col("stage").isNotNull())
+    stage = F.when(F.col("s0").isNotNull(), F.lit(0)).when(F.col("s1").isNotNull(), F.lit(1)).when(F.col("s2").isNotNull(), F.lit(2))
+    return early.select("source_record_id", *keep, "p", stage.alias("stage"), F.coalesce("s0", "s1", "s2").alias("rule"))
+
+
+def evaluate_stages(
+    works: DataFrame, auth: DataFrame, kw: DataFrame, tp: DataFrame, stored_keywords: DataFrame | None = None,
+    materialize=None,
+) -> DataFrame:
+    """Per work: ``failed_stage`` (NULL when it loads fully) and ``process_error``.
+
+    ``stored_keywords`` (``keyword_id, normalized_name``) are names taken by
+    earlier runs; they own their names before any keyword of this batch.
+    """
+    early_v = paper_failures(works).filter(F.col("stage").isNotNull()).select(
+        "source_record_id", "stage", "rule", F.lit(0).alias("_ord")
+    )
 
     a = _Row(auth)
     auth_v = _violations(

@@ -112,9 +112,9 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 
 def stage2_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Papers loaded by a processing run (their paper stage committed)."""
-    from papertrail.plans.catalog import loaded_children
+    from papertrail.plans.catalog import loaded_papers
 
-    return papers_for_matching(loaded_children(spark, tables_dir)["papers"])
+    return papers_for_matching(loaded_papers(spark, tables_dir))
 
 
 def followup_verdicts(

@@ -55,6 +55,20 @@ def test_stages_fail_in_order_and_earlier_stages_stay_loaded(spark, landing):
     assert catalog.check_references(spark, lp.root).count() == 0
 
 
+def test_papers_are_decided_without_their_children(spark, landing, monkeypatch):
+    lp = staged_pages(landing)
+
+    def unused(*_):
+        raise AssertionError("authors, keywords and topics don't decide on a paper")
+
+    with monkeypatch.context() as m:
+        m.setattr(catalog, "child_rows", unused)
+        papers = catalog.merge_papers(spark, lp.root)
+    loaded = [w for w, _, stage, _ in EXPECTED if stage is None or stage > 2]
+    assert rows(papers, "source_record_id") == [(w,) for w in loaded]
+    assert rows(catalog.loaded_children(spark, lp.root)["papers"], "source_record_id") == [(w,) for w in loaded]
+
+
 def test_raw_merge_counts_changes_per_sighting(spark, landing):
     a, b = work("W1", title="A"), work("W1", title="B")
     a_reordered = dict(reversed(list(a.items())))
