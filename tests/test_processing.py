@@ -193,6 +193,31 @@ def test_refresh_jobs_write_details_topics_and_checks(spark, landing):
     assert verdicts.count() == 4 and {r["match_status"] for r in verdicts.collect()} == {"error"}
 
 
+def test_refresh_jobs_parse_the_pages_once(spark, landing, monkeypatch):
+    from papertrail.plans import details, refresh_jobs
+
+    lp = staged_pages(landing)
+
+    def again(*_):
+        raise AssertionError("the load has parsed these works")
+
+    for plan in (catalog, details):
+        monkeypatch.setattr(plan, "current_works", again)
+    assert rows(refresh_jobs.enrich_authors(spark, lp.root), "author_id", "outcome") == [("A1", "missing")]
+    assert refresh_jobs.registry_followup(spark, lp.root).count() == 4
+
+
+def test_tables_left_as_they_were_are_not_copied(spark):
+    first, second, third = (State(spark, run_folder(spark, f"t-{n}")) for n in (1, 2, 3))
+    first.write("papers", spark.range(3))
+    second.write("authors", spark.range(2))
+    second.carry(first)
+    third.carry(State(spark, second.folder))
+    last = State(spark, third.folder)
+    assert last.read("papers").count() == 3 and last.read("authors").count() == 2
+    assert last.read("papers").inputFiles() == first.read("papers").inputFiles()
+
+
 def test_a_failing_work_takes_no_keyword_names(spark, landing):
     def kw(kid, name):
         return {"id": f"https://ids.example.org/keywords/{kid}", "display_name": name, "score": 0.5}
